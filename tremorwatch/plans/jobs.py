@@ -18,7 +18,7 @@ from tremorwatch.config import (
     WINDOW_BASE_FEATURES,
     WINDOW_MAGNITUDE,
 )
-from tremorwatch.operators import daily, labels, readings
+from tremorwatch.operators import daily, evaluation, labels, readings
 from tremorwatch.plans.workspace import Workspace
 from tremorwatch.sources import catalogue, telemetry
 
@@ -171,3 +171,59 @@ def reading_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq", "site_id", "recorded_at", F.array(*[F.col(c) for c in READING_FEATURES]).alias("features"),
         "near_event",
     )
+
+
+# ------------------------------------------------------- stored scores
+
+def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Workspace(spark, base_dir).table("holdout_scores")
+
+
+def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.confusion_counts(_scores(spark, base_dir), ["run_id"])
+
+
+def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.classification_metrics(_scores(spark, base_dir), ["run_id"])
+
+
+def fold_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.fold_metrics(_scores(spark, base_dir), ["run_id"])
+
+
+def fold_metrics_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.fold_metrics_long(fold_metrics(spark, base_dir), ["run_id"])
+
+
+def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.threshold_sweep(_scores(spark, base_dir), ["run_id"])
+
+
+def best_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.best_threshold(threshold_sweep(spark, base_dir), ["run_id"])
+
+
+def positive_score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.positive_score_summary(_scores(spark, base_dir), ["run_id"])
+
+
+def score_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
+    scores = _scores(spark, base_dir).select("score_id", "run_id", "probability")
+    return evaluation.score_percentile(scores, ["run_id"]).select(
+        "score_id", "run_id", "probability", "percentile", "ml_level"
+    )
+
+
+def approx_score_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
+    scores = _scores(spark, base_dir).select("score_id", "run_id", "probability")
+    return evaluation.approx_score_percentile(scores, ["run_id"]).select(
+        "score_id", "run_id", "probability", "percentile", "ml_level"
+    )
+
+
+def warning_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    scores = _scores(spark, base_dir)
+    flag = evaluation.warning_flag(F.col("probability"))
+    return scores.select("score_id", "probability", flag.alias("warning_flag")).withColumn(
+        "risk", evaluation.warning_risk(F.col("warning_flag"))
+    )

@@ -170,3 +170,64 @@ PRE_EVENT_READINGS_SQL = _with(PREPARED_CTE, ",", CURRENT_EVENTS_CTE, ",", train
 SELECT e.event_id, p.seq, p.site_id, e.occurred_at, p.recorded_at
 FROM training_events e JOIN prepared p ON p.site_id = e.site_id
   AND p.recorded_at >= e.occurred_at - INTERVAL 48 HOUR AND p.recorded_at < e.occurred_at"""
+
+# ------------------------------------------------------- stored scores
+
+_COUNTS = """count(*) FILTER (WHERE label = 1 AND probability >= {t}) AS tp,
+  count(*) FILTER (WHERE label = 0 AND probability >= {t}) AS fp,
+  count(*) FILTER (WHERE label = 1 AND probability < {t}) AS fn,
+  count(*) FILTER (WHERE label = 0 AND probability < {t}) AS tn"""
+
+
+def _div(a: str, b: str) -> str:
+    return f"CASE WHEN ({b}) = 0 THEN 0.0 ELSE ({a}) / ({b}) END"
+
+
+CONFUSION_MATRIX_SQL = f"SELECT run_id, {_COUNTS.format(t=0.3)} FROM holdout_scores GROUP BY run_id"
+CLASSIFICATION_METRICS_SQL = f"""
+WITH c AS (SELECT run_id, {_COUNTS.format(t=0.3)} FROM holdout_scores GROUP BY run_id),
+m AS (SELECT run_id, tp + fp + fn + tn AS n, tp + fn AS positives, tp, fp, fn, tn,
+        {_div('tp + tn', 'tp + fp + fn + tn')} AS accuracy, {_div('tp', 'tp + fp')} AS precision,
+        {_div('tp', 'tp + fn')} AS recall, {_div('tp + fn', 'tp + fp + fn + tn')} AS base_rate FROM c)
+SELECT run_id, n, positives, accuracy, precision, recall,
+  {_div('2 * precision * recall', 'precision + recall')} AS f1, base_rate,
+  {_div('precision', 'base_rate')} AS enrichment FROM m"""
+FOLD_METRICS_SQL = f"""
+WITH c AS (SELECT run_id, fold, {_COUNTS.format(t=0.3)} FROM holdout_scores WHERE fold IS NOT NULL GROUP BY ALL),
+m AS (SELECT *, {_div('tp', 'tp + fp')} AS precision, {_div('tp', 'tp + fn')} AS recall FROM c)
+SELECT run_id, fold, tp, fp, fn, precision, recall, {_div('2 * precision * recall', 'precision + recall')} AS f1 FROM m"""
+FOLD_METRICS_LONG_SQL = f"""
+WITH f AS ({FOLD_METRICS_SQL})
+SELECT run_id, fold, 'precision' AS metric, precision AS score FROM f
+UNION ALL SELECT run_id, fold, 'recall', recall FROM f
+UNION ALL SELECT run_id, fold, 'f1', f1 FROM f"""
+THRESHOLD_SWEEP_SQL = f"""
+WITH g AS (SELECT unnest([0.05, 0.1, 0.15, 0.2, 0.25, 0.3]::DOUBLE[]) AS threshold),
+c AS (SELECT run_id, threshold,
+  count(*) FILTER (WHERE label = 1 AND probability >= threshold) AS tp,
+  count(*) FILTER (WHERE label = 0 AND probability >= threshold) AS fp,
+  count(*) FILTER (WHERE label = 1 AND probability < threshold) AS fn,
+  count(*) FILTER (WHERE label = 0 AND probability < threshold) AS tn
+  FROM holdout_scores, g GROUP BY ALL),
+m AS (SELECT *, {_div('tp', 'tp + fp')} AS precision, {_div('tp', 'tp + fn')} AS recall FROM c)
+SELECT run_id, threshold, tp, fp, fn, tn, precision, recall,
+  {_div('2 * precision * recall', 'precision + recall')} AS f1 FROM m"""
+BEST_THRESHOLD_SQL = f"""
+WITH s AS ({THRESHOLD_SWEEP_SQL}),
+b AS (SELECT run_id, arg_max(threshold, (f1, -threshold)) AS threshold, max(f1) AS f1 FROM s GROUP BY run_id)
+SELECT run_id, CASE WHEN f1 > 0 THEN threshold ELSE 0.1 END AS threshold, CASE WHEN f1 > 0 THEN f1 ELSE 0.0 END AS f1
+FROM b"""
+POSITIVE_SCORE_SUMMARY_SQL = """
+SELECT run_id, count(*) AS n_positive, min(probability) AS min_probability, max(probability) AS max_probability,
+  avg(probability) AS mean_probability FROM holdout_scores WHERE label = 1 GROUP BY run_id"""
+SCORE_PERCENTILE_SQL = """
+WITH p AS (
+  SELECT score_id, run_id, probability,
+    100.0 * (count(*) OVER (PARTITION BY run_id) - count(*) OVER (PARTITION BY run_id ORDER BY probability
+      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) / count(*) OVER (PARTITION BY run_id) AS percentile
+  FROM holdout_scores)
+SELECT *, CASE WHEN percentile < 2 THEN 'RED' WHEN percentile < 10 THEN 'YELLOW' ELSE 'GREEN' END AS ml_level FROM p"""
+WARNING_FLAG_SQL = """
+SELECT score_id, probability, CASE WHEN probability >= 0.6 THEN 2 WHEN probability >= 0.3 THEN 1 ELSE 0 END AS warning_flag,
+  CASE WHEN probability >= 0.6 THEN 'severe' WHEN probability >= 0.3 THEN 'warning' ELSE 'low risk' END AS risk
+FROM holdout_scores"""

@@ -36,7 +36,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def _period_days(periods: DataFrame, site_col: str | None) -> DataFrame:
+def period_days(periods: DataFrame, site_col: str | None) -> DataFrame:
     """One row per (site, date) or (date) a period touches, with its spans as an array."""
     keys = [site_col] if site_col else []
     day = F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"), F.expr("interval 1 day")))
@@ -53,8 +53,8 @@ def flag_in_periods(df: DataFrame, time_col: str, periods: DataFrame, out: str,
     """Add boolean ``out``: some period with NULL site (field-wide) or the row's
     site has ``start_ts <= time <= end_ts``. Rows are never repeated."""
     p = periods.filter(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
-    field = _period_days(p.filter(F.col("site_id").isNull()), None)
-    own = _period_days(
+    field = period_days(p.filter(F.col("site_id").isNull()), None)
+    own = period_days(
         p.filter(F.col("site_id").isNotNull()).withColumnRenamed("site_id", "_psite"), "_psite"
     ).withColumnRenamed("_pdate", "_pdate_s")
     field = broadcast_if_small(field, MAX_BROADCAST_PERIOD_DAYS)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tremorwatch.config import (
     DAILY_FEATURES,
+    EVENT_HORIZON_HOURS,
     MEASUREMENTS,
     READING_FEATURES,
     ROLLUP_COLUMNS,
     WINDOW_BASE_FEATURES,
     WINDOW_MAGNITUDE,
 )
-from tremorwatch.operators import daily, evaluation, labels, readings
+from tremorwatch.operators import daily, evaluation, labels, readings, reports
 from tremorwatch.plans.workspace import Workspace
 from tremorwatch.sources import catalogue, telemetry
 
@@ -227,3 +228,80 @@ def warning_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores.select("score_id", "probability", flag.alias("warning_flag")).withColumn(
         "risk", evaluation.warning_risk(F.col("warning_flag"))
     )
+
+
+# ------------------------------------------------------------- reports
+
+def monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.monthly_activity(Workspace(spark, base_dir).readings)
+
+
+def low_flow_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.low_flow_months(monthly_activity(spark, base_dir))
+
+
+def inactive_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.inactive_months(Workspace(spark, base_dir).readings)
+
+
+def inactive_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.inactive_span(inactive_months(spark, base_dir))
+
+
+def shutdown_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.shutdown_report(Workspace(spark, base_dir).readings)
+
+
+def yearly_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    return reports.yearly_event_counts(ws.current_events, ws.periods)
+
+
+def exclusion_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    return reports.exclusion_audit(ws.readings, ws.current_events, ws.periods)
+
+
+def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    return reports.dataset_profile(ws.table("telemetry"), ws.current_events, ws.training_events())
+
+
+def reading_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-site data-quality counts of the raw telemetry, written as the report table."""
+    ws = Workspace(spark, base_dir)
+    report = reports.reading_quality_report(ws.table("telemetry"))
+    return materialise(report, ws.output_path("reports", "reading_quality"))
+
+
+def telemetry_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.telemetry_gaps(Workspace(spark, base_dir).readings)
+
+
+def idle_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    return reports.idle_spells(ws.readings, ws.periods)
+
+
+def metric_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.metric_series(Workspace(spark, base_dir).readings)
+
+
+def site_event_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    prepared = readings.prepare_readings(ws.readings, ws.periods, with_index=False)
+    return reports.site_event_rates(prepared, ws.training_events())
+
+
+def event_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.event_clusters(Workspace(spark, base_dir).training_events())
+
+
+def precursor_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    prepared = readings.prepare_readings(ws.readings, ws.periods, with_index=False)
+    flagged = labels.flag_followed(
+        prepared.select("site_id", "recorded_at", "inj_whp", "inj_flow"), "recorded_at",
+        ws.training_events(), "occurred_at", "_pre", EVENT_HORIZON_HOURS * 3600, strict_start=True,
+    )
+    return reports.precursor_contrast(flagged)

@@ -231,3 +231,111 @@ WARNING_FLAG_SQL = """
 SELECT score_id, probability, CASE WHEN probability >= 0.6 THEN 2 WHEN probability >= 0.3 THEN 1 ELSE 0 END AS warning_flag,
   CASE WHEN probability >= 0.6 THEN 'severe' WHEN probability >= 0.3 THEN 'warning' ELSE 'low risk' END AS risk
 FROM holdout_scores"""
+
+# ------------------------------------------------------------- reports
+
+_R2 = "round_even(avg({c}) * 100, 0) / 100"
+_ACTIVE = "(coalesce(inj_flow > 0, false) OR coalesce(prod_flow > 0, false))"
+MONTHLY_ACTIVITY_SQL = _with(READINGS_CTE) + f"""
+SELECT site_id, CAST(date_trunc('month', recorded_at) AS DATE) AS month,
+  {_R2.format(c='inj_flow')} AS inj_flow_mean, {_R2.format(c='inj_whp')} AS inj_whp_mean,
+  {_R2.format(c='prod_flow')} AS prod_flow_mean, {_R2.format(c='is_producing')} AS is_producing_mean
+FROM readings GROUP BY ALL"""
+LOW_FLOW_MONTHS_SQL = f"SELECT * FROM ({MONTHLY_ACTIVITY_SQL}) WHERE inj_flow_mean < 1"
+INACTIVE_MONTHS_SQL = _with(READINGS_CTE) + f"""
+SELECT * FROM (SELECT site_id, CAST(date_trunc('month', recorded_at) AS DATE) AS month, count(*) AS n_readings,
+  avg(CASE WHEN {_ACTIVE} THEN 1.0 ELSE 0.0 END) AS active_share FROM readings GROUP BY ALL) WHERE active_share < 0.1"""
+INACTIVE_SPAN_SQL = f"""
+SELECT site_id, count(*) AS n_months, min(month) AS first_month, max(month) AS last_month
+FROM ({INACTIVE_MONTHS_SQL}) GROUP BY site_id"""
+SHUTDOWN_REPORT_SQL = _with(READINGS_CTE) + f""",
+m AS (SELECT site_id, CAST(date_trunc('month', recorded_at) AS DATE) AS month, count(*) AS n,
+  min(recorded_at) AS first_at, max(recorded_at) AS last_at, {_R2.format(c='inj_flow')} AS flow,
+  avg(CASE WHEN {_ACTIVE} THEN 1.0 ELSE 0.0 END) AS share FROM readings GROUP BY ALL)
+SELECT site_id, sum(n)::BIGINT AS n_readings, min(first_at) AS first_at, max(last_at) AS last_at, count(*) AS n_months,
+  count(*) FILTER (WHERE flow < 1) AS low_flow_months, count(*) FILTER (WHERE share < 0.1) AS inactive_months,
+  min(month) FILTER (WHERE share < 0.1) AS first_inactive, max(month) FILTER (WHERE share < 0.1) AS last_inactive
+FROM m GROUP BY site_id"""
+_EVENTS_KEPT = """
+kept AS (SELECT * FROM current_events e WHERE NOT EXISTS (
+  SELECT 1 FROM shutdowns s WHERE (s.site_id IS NULL OR s.site_id = e.site_id)
+    AND e.occurred_at BETWEEN s.start_ts AND s.end_ts))"""
+YEARLY_EVENT_COUNTS_SQL = _with(CURRENT_EVENTS_CTE, ",", _EVENTS_KEPT) + """
+SELECT CAST(year(occurred_at) AS INTEGER) AS year, count(*) AS n_events,
+  count(*) FILTER (WHERE site_id IS NOT NULL AND magnitude > 0.5) AS n_significant FROM kept GROUP BY 1"""
+EXCLUSION_AUDIT_SQL = _with(PREPARED_CTE, ",", CURRENT_EVENTS_CTE, ",", _EVENTS_KEPT) + """
+SELECT 'telemetry' AS source, (SELECT count(*) FROM readings) AS rows_before,
+  (SELECT count(*) FROM readings) - (SELECT count(*) FROM prepared) AS rows_removed,
+  (SELECT count(*) FROM prepared) AS rows_left, CAST(NULL AS BIGINT) AS significant_left
+UNION ALL
+SELECT 'seismic_events', (SELECT count(*) FROM current_events),
+  (SELECT count(*) FROM current_events) - (SELECT count(*) FROM kept), (SELECT count(*) FROM kept),
+  (SELECT count(*) FROM kept WHERE site_id IS NOT NULL AND magnitude > 0.5)"""
+DATASET_PROFILE_SQL = _with(CURRENT_EVENTS_CTE, ",", training_events_cte(0.5)) + """,
+t AS (SELECT site_id, count(*) AS n_rows, count(DISTINCT seq) FILTER (WHERE recorded_at IS NOT NULL) AS n_readings,
+  count(DISTINCT seq) FILTER (WHERE recorded_at IS NULL) AS n_undated, min(recorded_at) AS first_at,
+  max(recorded_at) AS last_at FROM telemetry GROUP BY site_id)
+SELECT t.*, (SELECT count(*) FROM current_events c WHERE c.site_id = t.site_id) AS n_events,
+  (SELECT count(*) FROM training_events e WHERE e.site_id = t.site_id) AS n_significant FROM t"""
+READING_QUALITY_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT ON (seq) * FROM telemetry),
+shared AS (SELECT site_id, recorded_at, count(*) AS k FROM d WHERE recorded_at IS NOT NULL GROUP BY ALL)
+SELECT site_id, (SELECT count(*) FROM telemetry t WHERE t.site_id = d.site_id) AS n_rows,
+  (SELECT count(*) FROM telemetry t WHERE t.site_id = d.site_id) - count(*) AS n_repeats,
+  count(*) FILTER (WHERE recorded_at IS NULL) AS n_undated,
+  coalesce((SELECT sum(k) FROM shared s WHERE s.site_id = d.site_id AND k >= 2), 0)::BIGINT AS n_same_time,
+  count(*) FILTER (WHERE ingested_at > recorded_at + INTERVAL 1 HOUR) AS n_late,
+  count(*) FILTER (WHERE isnan(inj_flow) OR isnan(inj_whp) OR isnan(inj_temp) OR isnan(prod_flow) OR isnan(prod_whp)
+    OR isnan(prod_temp) OR isnan(is_producing) OR isnan(cum_volume) OR isnan(cum_inj_energy)) AS n_nan,
+  count(*) FILTER (WHERE inj_flow IS NULL OR isnan(inj_flow)) AS null_inj_flow,
+  count(*) FILTER (WHERE inj_whp IS NULL OR isnan(inj_whp)) AS null_inj_whp,
+  count(*) FILTER (WHERE prod_flow IS NULL OR isnan(prod_flow)) AS null_prod_flow,
+  count(*) FILTER (WHERE prod_whp IS NULL OR isnan(prod_whp)) AS null_prod_whp
+FROM d GROUP BY site_id"""
+TELEMETRY_GAPS_SQL = _with(READINGS_CTE) + """,
+tm AS (SELECT DISTINCT site_id, recorded_at FROM readings),
+st AS (SELECT site_id, lag(recorded_at) OVER (PARTITION BY site_id ORDER BY recorded_at) AS gap_start,
+  recorded_at AS gap_end FROM tm),
+g AS (SELECT site_id, gap_start, gap_end, epoch_us(gap_end) / 1e6 - epoch_us(gap_start) / 1e6 AS gap_seconds
+  FROM st WHERE gap_start IS NOT NULL),
+c AS (SELECT site_id, arg_max(gap_seconds, (n, -gap_seconds)) AS cadence_seconds
+  FROM (SELECT site_id, gap_seconds, count(*) AS n FROM g GROUP BY ALL) GROUP BY site_id)
+SELECT g.site_id, gap_start, gap_end, gap_seconds, cadence_seconds FROM g JOIN c USING (site_id)
+WHERE gap_seconds > 3 * cadence_seconds"""
+IDLE_SPELLS_SQL = _with(READINGS_CTE) + f""",
+days AS (SELECT site_id, CAST(recorded_at AS DATE) AS date, avg(CASE WHEN {_ACTIVE} THEN 1.0 ELSE 0.0 END) AS share
+  FROM readings GROUP BY ALL),
+idle AS (SELECT site_id, date, date - CAST(row_number() OVER (PARTITION BY site_id ORDER BY date) AS INTEGER) AS grp
+  FROM days WHERE share < 0.1),
+sp AS (SELECT site_id, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS n_days
+  FROM idle GROUP BY site_id, grp)
+SELECT sp.*, EXISTS (SELECT 1 FROM shutdowns s WHERE (s.site_id IS NULL OR s.site_id = sp.site_id)
+  AND CAST(s.start_ts AS DATE) <= sp.end_date AND CAST(s.end_ts AS DATE) >= sp.start_date) AS listed
+FROM sp WHERE n_days >= 3"""
+METRIC_SERIES_SQL = _with(READINGS_CTE) + """
+SELECT seq, site_id, recorded_at, metric, value FROM readings
+UNPIVOT INCLUDE NULLS (value FOR metric IN (inj_flow, inj_whp, inj_temp, prod_flow, prod_whp, prod_temp,
+  is_producing, cum_volume, cum_inj_energy))"""
+SITE_EVENT_RATES_SQL = _with(PREPARED_CTE, ",", CURRENT_EVENTS_CTE, ",", training_events_cte(0.5)) + """,
+r AS (SELECT site_id, count(DISTINCT CAST(recorded_at AS DATE)) AS n_days,
+  (SELECT count(*) FROM training_events e WHERE e.site_id = p.site_id) AS n_events FROM prepared p GROUP BY site_id)
+SELECT site_id, n_days, n_events, n_events / n_days AS rate,
+  CAST(row_number() OVER (ORDER BY n_events / n_days DESC, site_id) AS INTEGER) AS rank
+FROM r ORDER BY rate DESC, site_id LIMIT 10"""
+EVENT_CLUSTERS_SQL = _with(CURRENT_EVENTS_CTE, ",", training_events_cte(0.5)) + """,
+o AS (SELECT *, CASE WHEN lag(occurred_at) OVER w IS NULL OR occurred_at > lag(occurred_at) OVER w + INTERVAL 48 HOUR
+  THEN 1 ELSE 0 END AS s FROM training_events WINDOW w AS (PARTITION BY site_id ORDER BY occurred_at, event_id)),
+g AS (SELECT *, sum(s) OVER (PARTITION BY site_id ORDER BY occurred_at, event_id) AS grp FROM o)
+SELECT event_id, site_id, min(event_id) OVER c AS cluster_id, count(*) OVER c AS cluster_size,
+  min(occurred_at) OVER c AS cluster_start, max(occurred_at) OVER c AS cluster_end
+FROM g WINDOW c AS (PARTITION BY site_id, grp)"""
+PRECURSOR_CONTRAST_SQL = _with(PREPARED_CTE, ",", CURRENT_EVENTS_CTE, ",", training_events_cte(0.5)) + """,
+f AS (SELECT p.*, EXISTS (SELECT 1 FROM training_events e WHERE e.site_id = p.site_id
+  AND p.recorded_at >= e.occurred_at - INTERVAL 48 HOUR AND p.recorded_at < e.occurred_at) AS pre FROM prepared p),
+a AS (SELECT site_id, count(*) FILTER (WHERE pre) AS n_pre, count(*) FILTER (WHERE NOT pre) AS n_base,
+  avg(inj_whp) FILTER (WHERE pre) AS pre_inj_whp_mean, avg(inj_whp) FILTER (WHERE NOT pre) AS base_inj_whp_mean,
+  avg(inj_flow) FILTER (WHERE pre) AS pre_inj_flow_mean, avg(inj_flow) FILTER (WHERE NOT pre) AS base_inj_flow_mean
+  FROM f GROUP BY site_id)
+SELECT *, CASE WHEN base_inj_whp_mean = 0 THEN NULL ELSE pre_inj_whp_mean / base_inj_whp_mean END AS whp_lift,
+  CASE WHEN base_inj_flow_mean = 0 THEN NULL ELSE pre_inj_flow_mean / base_inj_flow_mean END AS flow_lift
+FROM a WHERE n_pre > 0"""

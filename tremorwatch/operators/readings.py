@@ -128,3 +128,33 @@ def reading_features(prepared: DataFrame, zero_fill: bool = True) -> DataFrame:
     )
     feats = [finite_or_zero(c).alias(c) if zero_fill else F.col(c) for c in READING_FEATURES]
     return out.select("seq", "site_id", "recorded_at", *feats)
+
+
+LATEST_COLUMNS = ("inj_whp", "inj_flow", "prod_whp", "prod_flow")
+
+
+def latest_reading(rows: DataFrame, max_broadcast_sites: int = 1_000_000) -> DataFrame:
+    """Each site's last reading in ``(recorded_at, seq)`` order with its pressure and flow steps.
+
+    Two grouped maxima of ``(recorded_at, seq, values)`` structs: the first
+    finds the last reading, the second the last one before it. Both are
+    aggregated partially on the map side, so a busy site is never gathered
+    in one task.
+    """
+    row = F.struct("recorded_at", "seq", *LATEST_COLUMNS)
+    last = rows.groupBy("site_id").agg(F.max(row).alias("_l"))
+    marks = last.select("site_id", F.col("_l.recorded_at").alias("_lt"), F.col("_l.seq").alias("_ls"))
+    marks = series.broadcast_if_small(marks, max_broadcast_sites)
+    earlier = rows.join(marks, "site_id").filter(
+        (F.col("recorded_at") < F.col("_lt")) | ((F.col("recorded_at") == F.col("_lt")) & (F.col("seq") < F.col("_ls")))
+    )
+    prev = earlier.groupBy("site_id").agg(F.max(row).alias("_p"))
+    out = last.join(prev, "site_id", "left")
+    return out.select(
+        "site_id",
+        F.col("_l.seq").alias("seq"),
+        F.col("_l.recorded_at").alias("recorded_at"),
+        *[F.col(f"_l.{c}").alias(c) for c in LATEST_COLUMNS],
+        (F.col("_l.inj_whp") - F.col("_p.inj_whp")).alias("inj_whp_change"),
+        (F.col("_l.inj_flow") - F.col("_p.inj_flow")).alias("inj_flow_change"),
+    )

@@ -19,7 +19,8 @@ from tremorwatch.config import (
     WINDOW_BASE_FEATURES,
     WINDOW_MAGNITUDE,
 )
-from tremorwatch.operators import daily, evaluation, labels, readings, reports
+from tremorwatch.functions.columns import ratio_or_null
+from tremorwatch.operators import daily, evaluation, labels, profiles, readings, reports, rules
 from tremorwatch.plans.workspace import Workspace
 from tremorwatch.sources import catalogue, telemetry
 
@@ -305,3 +306,81 @@ def precursor_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
         ws.training_events(), "occurred_at", "_pre", EVENT_HORIZON_HOURS * 3600, strict_start=True,
     )
     return reports.precursor_contrast(flagged)
+
+
+# -------------------------------------------------------- rules and alerts
+
+def latest_reading(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.latest_reading(Workspace(spark, base_dir).readings)
+
+
+def _judged(ws: Workspace) -> DataFrame:
+    stepped = readings.with_steps(ws.prepared, readings.STEP_PAIRS[:2])
+    limited = rules.attach_limits(stepped, rules.current_rules(ws.table("alert_rules")))
+    return rules.judge(limited)
+
+
+def check_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _judged(Workspace(spark, base_dir)).select("seq", "site_id", "recorded_at", "level")
+
+
+def rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    judged = _judged(Workspace(spark, base_dir))
+    return judged.filter(F.col("level") != "GREEN").select("seq", "site_id", "level", "violations")
+
+
+def rule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per site: alerting readings followed by a significant event, and events preceded by an alert."""
+    ws = Workspace(spark, base_dir)
+    events = ws.training_events()
+    judged = _judged(ws).select("site_id", "recorded_at", "level")
+    labelled = labels.label_readings(judged, events)
+    alerting = F.col("level").isin("RED", "YELLOW")
+    per_site = labelled.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_if(alerting).alias("alerts"),
+        F.count_if(F.col("level") == "RED").alias("red_alerts"),
+        F.count_if(alerting & F.col("near_event")).alias("alerts_hit"),
+    )
+    alerts = judged.filter(alerting).select("site_id", "recorded_at")
+    warned = labels.flag_preceded(events, "occurred_at", alerts, "recorded_at", "_warned", EVENT_HORIZON_HOURS * 3600)
+    ev_counts = warned.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("_warned")).alias("events_warned")
+    )
+    out = per_site.join(ev_counts, "site_id", "left").select(
+        "site_id", "n_readings", "alerts", "red_alerts", "alerts_hit",
+        F.coalesce("events", F.lit(0)).alias("events"), F.coalesce("events_warned", F.lit(0)).alias("events_warned"),
+    )
+    return out.withColumns(
+        {
+            "precision": ratio_or_null(F.col("alerts_hit"), F.col("alerts")),
+            "recall": ratio_or_null(F.col("events_warned"), F.col("events")),
+        }
+    )
+
+
+# ------------------------------------------------------ profiles and limits
+
+def _profile(ws: Workspace) -> DataFrame:
+    stepped = readings.with_steps(ws.prepared, readings.STEP_PAIRS[:2], keep_prev_time=True)
+    return profiles.pre_event_profile(stepped, ws.training_events())
+
+
+def pre_event_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _profile(Workspace(spark, base_dir)).select(
+        "event_id", "site_id", "occurred_at", "magnitude", "n_readings", "inj_whp_max", "inj_whp_mean",
+        "inj_flow_max", "inj_flow_mean", "pressure_diff", "flow_imbalance", "inj_whp_change", "inj_flow_change",
+    )
+
+
+def event_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.event_thresholds(_profile(Workspace(spark, base_dir)))
+
+
+def approx_event_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.event_thresholds(_profile(Workspace(spark, base_dir)), approximate=True)
+
+
+def daily_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    return profiles.daily_thresholds(ws.one_days().filter(F.col("has_event") == 1))

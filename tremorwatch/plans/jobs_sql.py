@@ -339,3 +339,107 @@ a AS (SELECT site_id, count(*) FILTER (WHERE pre) AS n_pre, count(*) FILTER (WHE
 SELECT *, CASE WHEN base_inj_whp_mean = 0 THEN NULL ELSE pre_inj_whp_mean / base_inj_whp_mean END AS whp_lift,
   CASE WHEN base_inj_flow_mean = 0 THEN NULL ELSE pre_inj_flow_mean / base_inj_flow_mean END AS flow_lift
 FROM a WHERE n_pre > 0"""
+
+# -------------------------------------------------------- rules and alerts
+
+LATEST_READING_SQL = _with(READINGS_CTE) + """,
+o AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY recorded_at DESC, seq DESC) AS k FROM readings)
+SELECT a.site_id, a.seq, a.recorded_at, a.inj_whp, a.inj_flow, a.prod_whp, a.prod_flow,
+  a.inj_whp - b.inj_whp AS inj_whp_change, a.inj_flow - b.inj_flow AS inj_flow_change
+FROM o a LEFT JOIN o b ON b.site_id = a.site_id AND b.k = 2 WHERE a.k = 1"""
+
+_RULES_CTE = """,
+ch AS (SELECT *, inj_whp - lag(inj_whp) OVER w AS inj_whp_change, inj_flow - lag(inj_flow) OVER w AS inj_flow_change
+  FROM prepared WINDOW w AS (PARTITION BY site_id ORDER BY recorded_at, seq)),
+rr AS (SELECT *, lower(trim(param)) AS p, row_number() OVER (PARTITION BY site_id, lower(trim(param))
+  ORDER BY updated_at DESC, rule_id DESC) AS k FROM alert_rules),
+rules AS (SELECT site_id, p AS param, yellow, red FROM rr WHERE k = 1),
+params AS (SELECT * FROM (VALUES ('inj_whp', 1), ('inj_flow', 2), ('pressure_diff', 3), ('flow_imbalance', 4),
+  ('inj_whp_change_rate', 5), ('inj_flow_change_rate', 6)) t(param, ord)),
+lng AS (SELECT c.seq, c.site_id, c.recorded_at, p.param, p.ord, CASE p.param WHEN 'inj_whp' THEN inj_whp
+  WHEN 'inj_flow' THEN inj_flow WHEN 'pressure_diff' THEN inj_whp - prod_whp WHEN 'flow_imbalance' THEN inj_flow - prod_flow
+  WHEN 'inj_whp_change_rate' THEN abs(inj_whp_change) ELSE abs(inj_flow_change) END AS v FROM ch c, params p),
+j AS (SELECT l.*, CASE WHEN o.param IS NOT NULL THEN o.yellow ELSE d.yellow END AS y,
+  CASE WHEN o.param IS NOT NULL THEN o.red ELSE d.red END AS r
+  FROM lng l LEFT JOIN rules o ON o.site_id = l.site_id AND o.param = l.param
+  LEFT JOIN rules d ON d.site_id IS NULL AND d.param = l.param),
+lv AS (SELECT seq, site_id, recorded_at, CASE WHEN bool_or(coalesce(v > r, false)) THEN 'RED'
+  WHEN bool_or(coalesce(v > y, false)) THEN 'YELLOW' ELSE 'GREEN' END AS level FROM j GROUP BY ALL)"""
+
+CHECK_RULES_SQL = _with(PREPARED_CTE, _RULES_CTE) + " SELECT * FROM lv"
+
+
+def _msg(lim: str) -> str:
+    return (f"printf('%s: %.2f > %.2f', j.param, round_even(v * 100, 0) / 100, round_even({lim} * 100, 0) / 100)")
+
+
+RULE_VIOLATIONS_SQL = _with(PREPARED_CTE, _RULES_CTE) + f"""
+SELECT lv.seq, lv.site_id, lv.level,
+  CASE WHEN lv.level = 'RED' THEN list({_msg('r')} ORDER BY ord) FILTER (WHERE v > r)
+       ELSE list({_msg('y')} ORDER BY ord) FILTER (WHERE v > y) END AS violations
+FROM lv JOIN j USING (seq) WHERE lv.level <> 'GREEN' GROUP BY lv.seq, lv.site_id, lv.level"""
+
+RULE_BACKTEST_SQL = _with(PREPARED_CTE, ",", CURRENT_EVENTS_CTE, ",", training_events_cte(0.5), _RULES_CTE) + """,
+lab AS (SELECT lv.*, EXISTS (SELECT 1 FROM training_events e WHERE e.site_id = lv.site_id
+  AND e.occurred_at BETWEEN lv.recorded_at AND lv.recorded_at + INTERVAL 48 HOUR) AS near FROM lv),
+s AS (SELECT site_id, count(*) AS n_readings, count(*) FILTER (WHERE level IN ('RED', 'YELLOW')) AS alerts,
+  count(*) FILTER (WHERE level = 'RED') AS red_alerts,
+  count(*) FILTER (WHERE level IN ('RED', 'YELLOW') AND near) AS alerts_hit FROM lab GROUP BY site_id),
+ev AS (SELECT site_id, count(*) AS events, count(*) FILTER (WHERE EXISTS (SELECT 1 FROM lv WHERE lv.site_id = e.site_id
+  AND lv.level IN ('RED', 'YELLOW') AND lv.recorded_at BETWEEN e.occurred_at - INTERVAL 48 HOUR AND e.occurred_at))
+  AS events_warned FROM training_events e GROUP BY site_id)
+SELECT s.*, coalesce(ev.events, 0) AS events, coalesce(ev.events_warned, 0) AS events_warned,
+  CASE WHEN alerts = 0 THEN NULL ELSE alerts_hit / alerts END AS precision,
+  CASE WHEN coalesce(ev.events, 0) = 0 THEN NULL ELSE ev.events_warned / ev.events END AS recall
+FROM s LEFT JOIN ev USING (site_id)"""
+
+_PROFILE_CTE = """,
+st AS (SELECT *, lag(recorded_at) OVER w AS prev_t, abs(inj_whp - lag(inj_whp) OVER w) AS dw,
+  abs(inj_flow - lag(inj_flow) OVER w) AS df FROM prepared WINDOW w AS (PARTITION BY site_id ORDER BY recorded_at, seq)),
+profile AS (
+  SELECT e.event_id, e.site_id, e.occurred_at, e.magnitude, count(*) AS n_readings, max(inj_whp) AS inj_whp_max,
+    avg(inj_whp) AS inj_whp_mean, max(inj_flow) AS inj_flow_max, avg(inj_flow) AS inj_flow_mean,
+    max(inj_whp - prod_whp) AS pressure_diff, max(inj_flow - prod_flow) AS flow_imbalance,
+    max(dw) FILTER (WHERE prev_t >= e.occurred_at - INTERVAL 48 HOUR) AS inj_whp_change,
+    max(df) FILTER (WHERE prev_t >= e.occurred_at - INTERVAL 48 HOUR) AS inj_flow_change
+  FROM training_events e JOIN st p ON p.site_id = e.site_id
+    AND p.recorded_at >= e.occurred_at - INTERVAL 48 HOUR AND p.recorded_at < e.occurred_at
+  GROUP BY e.event_id, e.site_id, e.occurred_at, e.magnitude)"""
+
+PRE_EVENT_PROFILE_SQL = _with(PREPARED_CTE, ",", CURRENT_EVENTS_CTE, ",", training_events_cte(0.5),
+                              _PROFILE_CTE) + " SELECT * FROM profile"
+EVENT_THRESHOLDS_SQL = _with(PREPARED_CTE, ",", CURRENT_EVENTS_CTE, ",", training_events_cte(0.5), _PROFILE_CTE) + """,
+lng AS (
+  SELECT site_id, 'inj_whp' AS param, 1 AS rule_order, inj_whp_max AS v, 'MPa' AS unit FROM profile
+  UNION ALL SELECT site_id, 'inj_flow', 2, inj_flow_max, 'L/s' FROM profile
+  UNION ALL SELECT site_id, 'pressure_diff', 3, pressure_diff, 'MPa' FROM profile
+  UNION ALL SELECT site_id, 'flow_imbalance', 4, flow_imbalance, 'L/s' FROM profile
+  UNION ALL SELECT site_id, 'inj_whp_change_rate', 5, inj_whp_change, 'MPa/5min' FROM profile
+  UNION ALL SELECT site_id, 'inj_flow_change_rate', 6, inj_flow_change, 'L/s/5min' FROM profile)
+SELECT site_id, param, CAST(rule_order AS INTEGER) AS rule_order, quantile_cont(v, 0.5) AS yellow,
+  quantile_cont(v, 0.75) AS red, unit FROM lng WHERE v IS NOT NULL GROUP BY site_id, param, rule_order, unit"""
+
+_W7B = "OVER (PARTITION BY site_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
+_ONE_DAY_FEATURES = (_ROLLUP + ", pressure_diff_mean, pressure_diff_max, flow_imbalance_mean, temp_diff_mean, "
+                     "inj_whp_max_7d_max, inj_whp_max_7d_mean, inj_flow_max_7d_max, inj_flow_max_7d_mean, "
+                     "pressure_diff_max_7d_max, pressure_diff_max_7d_mean, inj_whp_change, inj_flow_change").split(", ")
+ONE_DAY_CTE = f""",
+od0 AS (SELECT *, inj_whp_mean - prod_whp_mean AS pressure_diff_mean, inj_whp_max - prod_whp_max AS pressure_diff_max,
+  inj_flow_mean - prod_flow_mean AS flow_imbalance_mean, prod_temp_mean - inj_temp_mean AS temp_diff_mean FROM daily),
+od1 AS (SELECT *, max(inj_whp_max) {_W7B} AS inj_whp_max_7d_max, avg(inj_whp_max) {_W7B} AS inj_whp_max_7d_mean,
+  max(inj_flow_max) {_W7B} AS inj_flow_max_7d_max, avg(inj_flow_max) {_W7B} AS inj_flow_max_7d_mean,
+  max(pressure_diff_max) {_W7B} AS pressure_diff_max_7d_max, avg(pressure_diff_max) {_W7B} AS pressure_diff_max_7d_mean,
+  inj_whp_mean - lag(inj_whp_mean) {_WL} AS inj_whp_change, inj_flow_mean - lag(inj_flow_mean) {_WL} AS inj_flow_change
+  FROM od0),
+oday AS (SELECT site_id, date, {", ".join(f"coalesce({c}, 0.0) AS {c}" for c in _ONE_DAY_FEATURES)} FROM od1)"""
+
+DAILY_THRESHOLDS_SQL = _with(PREPARED_CTE, ",", CURRENT_EVENTS_CTE, ",", training_events_cte(0.5, "tev"),
+                             DAILY_CTE, ONE_DAY_CTE) + """,
+hit AS (SELECT DISTINCT site_id, CAST(CAST(occurred_at AS DATE) - CAST(k AS INTEGER) AS DATE) AS date
+  FROM tev, range(0, 3) t(k)),
+pos AS (SELECT o.* FROM oday o JOIN hit h USING (site_id, date)),
+lng AS (SELECT site_id, 'inj_whp_max' AS param, inj_whp_max AS v, 'MPa' AS unit FROM pos
+  UNION ALL SELECT site_id, 'inj_flow_max', inj_flow_max, 'L/s' FROM pos
+  UNION ALL SELECT site_id, 'pressure_diff_max', pressure_diff_max, 'MPa' FROM pos)
+SELECT site_id, param, quantile_cont(v, 0.5) AS yellow, quantile_cont(v, 0.75) AS red, unit
+FROM lng GROUP BY site_id, param, unit"""

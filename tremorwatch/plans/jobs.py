@@ -20,7 +20,7 @@ from tremorwatch.config import (
     WINDOW_MAGNITUDE,
 )
 from tremorwatch.functions.columns import ratio_or_null
-from tremorwatch.operators import daily, evaluation, labels, profiles, readings, reports, rules
+from tremorwatch.operators import daily, evaluation, labels, profiles, readings, reports, rules, uploads
 from tremorwatch.plans.workspace import Workspace
 from tremorwatch.sources import catalogue, telemetry
 
@@ -384,3 +384,32 @@ def approx_event_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     ws = Workspace(spark, base_dir)
     return profiles.daily_thresholds(ws.one_days().filter(F.col("has_event") == 1))
+
+
+# ---------------------------------------------------------------- uploads
+
+def parse_mixed_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return uploads.parse_lines(Workspace(spark, base_dir).table("upload_lines"))
+
+
+def ingest_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse uploaded lines into typed readings per upload; unreadable times go to a quarantine."""
+    ws = Workspace(spark, base_dir)
+    good, bad = uploads.split_lines(ws.table("upload_lines"))
+    bad.write.mode("overwrite").parquet(ws.output_path("quarantine", "upload_lines"))
+    return materialise(good, ws.output_path("tables", "upload_readings"), partition_by=("upload_id",))
+
+
+def upload_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return uploads.quality_report(Workspace(spark, base_dir).table("upload_lines"))
+
+
+def predictable_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    good, _ = uploads.split_lines(Workspace(spark, base_dir).table("upload_lines"))
+    return uploads.predictable_dates(good)
+
+
+def window_at_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    ws = Workspace(spark, base_dir)
+    good, _ = uploads.split_lines(ws.table("upload_lines"))
+    return uploads.windows_at(good, ws.table("warning_requests"))

@@ -443,3 +443,37 @@ lng AS (SELECT site_id, 'inj_whp_max' AS param, inj_whp_max AS v, 'MPa' AS unit
   UNION ALL SELECT site_id, 'pressure_diff_max', pressure_diff_max, 'MPa' FROM pos)
 SELECT site_id, param, quantile_cont(v, 0.5) AS yellow, quantile_cont(v, 0.75) AS red, unit
 FROM lng GROUP BY site_id, param, unit"""
+
+# ---------------------------------------------------------------- uploads
+
+_FORMATS = ("%d/%m/%Y %H:%M:%S", "%d/%m/%Y %H:%M", "%d/%m/%Y", "%m/%d/%Y %H:%M:%S", "%m/%d/%Y %H:%M", "%m/%d/%Y",
+            "%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%M", "%Y-%m-%d")
+
+
+def parse_time_sql(col: str) -> str:
+    """DuckDB expression parsing operator-typed text the way the jobs do."""
+    tries = ", ".join(f"try_strptime(trim({col}), '{f}')" for f in _FORMATS)
+    return f"CAST(coalesce({tries}) AS TIMESTAMP)"
+
+
+PARSE_MIXED_TIMESTAMPS_SQL = f"""
+SELECT upload_id, line_no, recorded_at AS raw, {parse_time_sql('recorded_at')} AS parsed,
+  {parse_time_sql('recorded_at')} IS NOT NULL AS ok FROM upload_lines"""
+INGEST_UPLOADS_SQL = f"""
+SELECT upload_id, line_no, site_id, {parse_time_sql('recorded_at')} AS recorded_at, inj_flow, inj_whp, prod_flow,
+  prod_whp, inj_temp, prod_temp, is_producing, operator_note FROM upload_lines
+WHERE {parse_time_sql('recorded_at')} IS NOT NULL"""
+UPLOAD_QUALITY_REPORT_SQL = f"""
+WITH p AS (SELECT upload_id, line_no, {parse_time_sql('recorded_at')} AS t FROM upload_lines),
+q AS (SELECT *, lag(t) OVER (PARTITION BY upload_id ORDER BY line_no) AS prev,
+  count(*) OVER (PARTITION BY upload_id, t) AS k FROM p WHERE t IS NOT NULL),
+a AS (SELECT upload_id, count(*) AS n_lines, count(t) AS n_parsed, count(*) - count(t) AS n_unparsed FROM p GROUP BY 1),
+b AS (SELECT upload_id, count(DISTINCT CAST(t AS DATE)) AS n_dates, min(t) AS first_at, max(t) AS last_at,
+  count(*) FILTER (WHERE k > 1) AS n_shared_times, count(*) FILTER (WHERE t < prev) AS n_out_of_order FROM q GROUP BY 1)
+SELECT a.upload_id, n_lines, n_parsed, n_unparsed, coalesce(n_dates, 0) AS n_dates, first_at, last_at,
+  coalesce(n_shared_times, 0) AS n_shared_times, coalesce(n_out_of_order, 0) AS n_out_of_order
+FROM a LEFT JOIN b USING (upload_id)"""
+PREDICTABLE_DATES_SQL = f"""
+WITH d AS (SELECT DISTINCT upload_id, CAST({parse_time_sql('recorded_at')} AS DATE) AS date FROM upload_lines
+  WHERE {parse_time_sql('recorded_at')} IS NOT NULL)
+SELECT upload_id, date FROM (SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY date) AS k FROM d) WHERE k > 2"""

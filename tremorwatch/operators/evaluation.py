@@ -154,16 +154,19 @@ def warning_risk(flag: Column) -> Column:
 RANK_BUCKETS = 4096
 
 
-def count_greater(values: DataFrame, keys: Sequence[str], value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+def count_greater(values: DataFrame, keys: Sequence[str], value: str, buckets: int = RANK_BUCKETS,
+                  weight: str | None = None) -> DataFrame:
     """For every distinct ``(keys, value)``: how many rows of the group have a
-    strictly greater value (``n_greater``) and the group size (``n_group``).
+    strictly greater value (``n_greater``) and the group size (``n_group``);
+    with ``weight``, rows count by that column instead of 1.
 
     Values in [0, 1] are cut into ``buckets`` ranges: per-bucket totals give
     each bucket the count above it, and a window over ``(keys, bucket)`` ranks
     the distinct values inside it, so no group is ranked in a single task.
     """
     b = F.least(F.greatest(F.floor(F.col(value) * buckets), F.lit(0)), F.lit(buckets)).cast("int")
-    distinct = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_vb", b)
+    w8 = F.col(weight) if weight else F.lit(1)
+    distinct = values.groupBy(*keys, value).agg(F.sum(w8).cast("long").alias("_c")).withColumn("_vb", b)
     per_bucket = distinct.groupBy(*keys, "_vb").agg(F.sum("_c").alias("_bc"))
     wk = Window.partitionBy(*keys).orderBy(F.col("_vb").desc())
     above = per_bucket.select(

@@ -158,3 +158,28 @@ def latest_reading(rows: DataFrame, max_broadcast_sites: int = 1_000_000) -> Dat
         (F.col("_l.inj_whp") - F.col("_p.inj_whp")).alias("inj_whp_change"),
         (F.col("_l.inj_flow") - F.col("_p.inj_flow")).alias("inj_flow_change"),
     )
+
+
+def latest_features(rows: DataFrame, max_broadcast_sites: int = 1_000_000) -> DataFrame:
+    """Reading features (zero-filled) of each site's last reading, computed over
+    readings as they are: no gap filling and no shutdown removal.
+
+    Only the last ``LONGEST_HORIZON`` rows of a site can reach its last
+    reading's windows, so everything older is dropped before the row windows.
+    """
+    indexed = series.series_pass(rows.select(*PREPARED_COLUMNS), index_col="row_index")
+    last = indexed.groupBy("site_id").agg(F.max("row_index").alias("_last"))
+    tail = indexed.join(series.broadcast_if_small(last, max_broadcast_sites), "site_id").filter(
+        F.col("row_index") > F.col("_last") - LONGEST_HORIZON
+    )
+    feats = _rolling(tail, with_steps_too=True).filter(F.col("row_index") == F.col("_last"))
+    feats = feats.withColumns(
+        {
+            "pressure_diff": F.col("inj_whp") - F.col("prod_whp"),
+            "flow_imbalance": F.col("inj_flow") - F.col("prod_flow"),
+            "temp_diff": F.col("prod_temp") - F.col("inj_temp"),
+            "hydraulic_power": F.col("inj_flow") * F.col("inj_whp"),
+        }
+    )
+    feats = feats.select("seq", "site_id", "recorded_at", *[finite_or_zero(c).alias(c) for c in READING_FEATURES])
+    return feats.withColumn("features", F.array(*[F.col(c) for c in READING_FEATURES]))

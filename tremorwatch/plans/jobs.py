@@ -20,7 +20,7 @@ from tremorwatch.config import (
     WINDOW_MAGNITUDE,
 )
 from tremorwatch.functions.columns import ratio_or_null
-from tremorwatch.operators import daily, evaluation, labels, profiles, readings, reports, rules, uploads
+from tremorwatch.operators import daily, evaluation, labels, profiles, readings, reports, rules, sampling, uploads
 from tremorwatch.plans.workspace import Workspace
 from tremorwatch.sources import catalogue, telemetry
 
@@ -413,3 +413,36 @@ def window_at_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     ws = Workspace(spark, base_dir)
     good, _ = uploads.split_lines(ws.table("upload_lines"))
     return uploads.windows_at(good, ws.table("warning_requests"))
+
+
+# ---------------------------------------------------------- sample tables
+
+def _sample_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    window = window_training_set(spark, base_dir).select(F.lit("window").alias("sample_set"), "has_event")
+    one_day = daily_training_set(spark, base_dir).select(F.lit("daily").alias("sample_set"), "has_event")
+    return window.unionByName(one_day)
+
+
+def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = evaluation.class_balance(_sample_sets(spark, base_dir), ["sample_set"])
+    return out.select("sample_set", "total", "positives", "negatives", "pct_positive", "pct_negative", "neg_per_pos")
+
+
+def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.class_weights(_sample_sets(spark, base_dir), ["sample_set"])
+
+
+def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
+    samples = window_training_set(spark, base_dir).select("site_id", "date", "has_event")
+    return sampling.stratified_folds(samples, ["site_id", "date"], "has_event").select(
+        "site_id", "date", "has_event", "fold"
+    )
+
+
+def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 28 site-day features standardised with their mean and population std over all site-days."""
+    ws = Workspace(spark, base_dir)
+    days = sampling.features_array(ws.site_days(), WINDOW_BASE_FEATURES)
+    days = materialise(days.select("site_id", "date", "features"), ws.output_path("tables", "site_day_features"))
+    means, stds = sampling.feature_stats(days, len(WINDOW_BASE_FEATURES))
+    return sampling.standardize(days, means, stds).select("site_id", "date", "z")

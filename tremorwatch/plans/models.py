@@ -24,7 +24,7 @@ from tremorwatch.config import (
     WINDOW_SLOT_SUFFIXES,
     ForestPreset,
 )
-from tremorwatch.operators import daily, evaluation, forest, readings, rules, sampling, uploads
+from tremorwatch.operators import alerts, daily, evaluation, forest, readings, rules, sampling, uploads
 from tremorwatch.plans import jobs
 from tremorwatch.plans.workspace import Workspace
 from tremorwatch.sources import bundle as bundles
@@ -265,3 +265,11 @@ def hybrid_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
         "anomaly", "level",
     )
     return jobs.materialise(result, ws.output_path("tables", "live_alerts"))
+
+
+def alert_advice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Operator advice (symbol, action, detail lines) for every site's live alert."""
+    live = hybrid_alerts(spark, base_dir)
+    return alerts.alert_advice(live).select(
+        "site_id", "seq", "recorded_at", "level", "symbol", "action", "details"
+    )

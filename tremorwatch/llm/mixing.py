@@ -35,25 +35,28 @@ def source_targets(sources: DataFrame, weights: Sequence[float], max_epochs: int
 
 
 def _cuts(sized: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:
-    """Per source: its budget, the full passes over it, and where in key order the last pass ends."""
-    slices = sized.groupBy("source", F.shiftright("key", SLICE_SHIFT).alias("slice")).agg(F.sum("size").alias("slice_size"))
+    """Per source and slice: the source's budget, its full passes, and where in key order the last pass ends."""
+    slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, max_epochs)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = targets.withColumn("passes", passes.cast("long")) \
-        .withColumn("rest", F.floor(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
+        .withColumn("rest", F.floor(F.col("target") - F.col("passes") * F.col("source_size")).cast("long")) \
+        .withColumnRenamed("source", "s")
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    summed = slices.withColumn("before", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
-    last = budgets.join(summed.withColumnRenamed("source", "s"), budgets["source"].eqNullSafe(F.col("s"))) \
-        .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("slice_size"))) \
-        .select("s", "slice", "before", "rest")
-    in_slice = sized.withColumn("slice", F.shiftright("key", SLICE_SHIFT)).withColumnRenamed("source", "d") \
-        .join(last.withColumnRenamed("slice", "l"), F.col("s").eqNullSafe(F.col("d")) & (F.col("slice") == F.col("l"))) \
-        .groupBy("s", "key", "before", "rest").agg(F.sum("size").alias("tied_size"), F.count("*").alias("ties"))
-    earlier = Window.partitionBy("s").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    summed = slices.withColumn("before", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0))) \
+        .join(budgets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    last = summed.where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("slice_size"))) \
+        .select(F.col("source").alias("s"), F.col("slice").alias("l"), "before", "rest")
+    in_slice = sized.join(last, F.col("s").eqNullSafe(F.col("source")) & (F.col("slice") == F.col("l"))) \
+        .groupBy("s", "l", "key", "before", "rest").agg(F.sum("size").alias("tied_size"), F.count("*").alias("ties"))
+    earlier = Window.partitionBy("s", "l").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     ends = in_slice.withColumn("start", F.col("before") + F.coalesce(F.sum("tied_size").over(earlier), F.lit(0))) \
         .where((F.col("start") <= F.col("rest")) & (F.col("rest") < F.col("start") + F.col("tied_size"))) \
-        .select("s", F.col("key").alias("cut_key"), F.floor((F.col("rest") - F.col("start")) / F.col("ties")).alias("cut_words"))
-    return budgets.join(ends, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "rest")
+        .select("s", "l", F.col("key").alias("cut_key"), F.floor((F.col("rest") - F.col("start")) / F.col("ties")).alias("cut_words"))
+    in_full = F.col("before") + F.col("slice_size") <= F.col("rest")
+    return summed.join(ends, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("l")), "left") \
+        .select(F.col("source").alias("s"), F.col("slice").alias("l"), "source_size", "target", "passes",
+                in_full.alias("in_full"), "cut_key", "cut_words")
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), max_epochs: int = 3, seed: int = 17) -> DataFrame:
@@ -66,11 +69,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), max_epochs:
     one row per source slice, never a source in one task, and reruns give the same mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", "source", F.xxhash64(F.lit(seed), row_key()).alias("key"), size.alias("size")).checkpoint()
-    cuts = _cuts(sized, weights, max_epochs).withColumnRenamed("source", "s")
-    last = F.when(F.col("key") < F.col("cut_key"), F.col("size")) \
+    sized = docs.select("doc_id", "source", F.xxhash64(F.lit(seed), row_key()).alias("key"), size.alias("size")) \
+        .withColumn("slice", F.shiftright("key", SLICE_SHIFT)).checkpoint()
+    cuts = _cuts(sized, weights, max_epochs)
+    last = F.when(F.col("in_full") | (F.col("key") < F.col("cut_key")), F.col("size")) \
         .when(F.col("key") == F.col("cut_key"), F.least("cut_words", "size")).otherwise(0)
-    return sized.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left") \
+    return sized.join(cuts, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("l")), "left") \
         .select("doc_id", "source", "key", "size", "source_size", "target", (F.col("passes") * F.col("size") + last).alias("taken"))
 
 

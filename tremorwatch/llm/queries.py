@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorwatch.llm import mixing
+from tremorwatch.llm import licenses, mixing, secrets
 from tremorwatch.session import shared_dir
 from tremorwatch.sources.tables import table_path
 
@@ -19,3 +19,18 @@ def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all sources by weights 5, 2, 1 takes from each document, at most three passes over a source."""
     mixed = mixing.mix(_table(spark, base_dir, "documents"), weights=(5, 2, 1), max_epochs=3)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(_table(spark, base_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document, with a digest of the base kinds' spans."""
+    scanned = secrets.scan_secrets(_table(spark, base_dir, "documents"))
+    names = [k.name for k in secrets.BASE_KINDS]
+    counts = [F.size(secrets.spans_of("found", name)).cast("long").alias(f"n_{name}") for name in names]
+    base = secrets.spans_of("found", *names)
+    return scanned.select("doc_id", *counts, F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
+                          secrets.span_list(F.col("found")).alias("spans"), "n_live", "n_copied")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorwatch.llm import licenses, mixing, secrets
+from tremorwatch.llm import licenses, mixing, secrets, simhash, sketches
 from tremorwatch.session import shared_dir
 from tremorwatch.sources.tables import table_path
 
@@ -34,3 +34,14 @@ def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     base = secrets.spans_of("found", *names)
     return scanned.select("doc_id", *counts, F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
                           secrets.span_list(F.col("found")).alias("spans"), "n_live", "n_copied")
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint (three-word shingles) and near-duplicate group (two bits) of every document."""
+    found = simhash.near_duplicates(_table(spark, base_dir, "documents"), width=3, max_bits=2)
+    return found.select("doc_id", simhash.hex_digits("fingerprint").alias("fingerprint"), "component_id")
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch of every document and of an edited version, with their likeness to each other and to the next document."""
+    return sketches.compare_edited(sketches.with_next_text(_table(spark, base_dir, "documents")))

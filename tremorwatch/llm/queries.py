@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorwatch.llm import licenses, mixing, secrets, simhash, sketches
+from tremorwatch.llm import licenses, mixing, packing, quality, secrets, simhash, sketches
 from tremorwatch.session import shared_dir
 from tremorwatch.sources.tables import table_path
 
@@ -45,3 +47,21 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch of every document and of an edited version, with their likeness to each other and to the next document."""
     return sketches.compare_edited(sketches.with_next_text(_table(spark, base_dir, "documents")))
+
+
+def _fold(count: int) -> Column:
+    """Fixed fold of a document, for holding rows out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document by rules learned from four fifths of the labels; fold 0 is held out."""
+    docs = _table(spark, base_dir, "documents")
+    model = quality.train_rules(docs, _table(spark, base_dir, "labels").where(_fold(5) != 0))
+    return quality.score_quality(docs, model, threshold=0.3).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def pack_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 1,024 tokens."""
+    pieces = packing.token_pieces(_table(spark, base_dir, "documents"), os.environ["TOKENIZER_DIR"], length=1024).checkpoint()
+    return packing.pack(pieces, capacity=1024).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -73,7 +73,8 @@ def links(marks: DataFrame, max_bits: int) -> DataFrame:
                     pairs = left + at < right
                     yield pa.RecordBatch.from_arrays([pa.array(members[left[pairs] + at]), pa.array(members[right[pairs]])], ["a", "b"])
 
-    return _postings(marks.select("fingerprint").distinct(), max_bits).mapInArrow(run, "a long, b long")
+    spread = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows, but each makes a posting per combination
+    return _postings(marks.select("fingerprint").distinct().repartition(spread), max_bits).mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:

@@ -6,15 +6,24 @@ import math
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tremorwatch.llm.rows import WORD
+FEATURES = ("n_words", "letters", "capitals", "digits", "symbols", "marks", "stops", "distinct_words", "distinct_lines", "line_words")
 
-FEATURES = ("n_words", "word_length", "upper", "digits", "symbols", "marks", "stops", "distinct_words", "distinct_lines", "line_words")
+# Character classes, as byte values. Continuation bytes of UTF-8 are no characters.
+LETTERS = [*range(65, 91), *range(97, 123), *range(192, 256)]
+CAPITALS = list(range(65, 91))
+DIGITS = list(range(48, 58))
+MARKS = list(b".,;:'-")
+STOPS = list(b".!?")
+SYMBOLS = [c for c in range(33, 127) if not chr(c).isalnum() and c not in MARKS]
 
 
 class Rule(NamedTuple):
@@ -31,7 +40,7 @@ class RuleModel(NamedTuple):
     rules: tuple[Rule, ...]
 
     def score(self, statistics: str) -> Column:
-        """Probability of good quality, from a struct column of ``text_statistics``."""
+        """Probability of good quality, from a struct column of ``FEATURES``."""
         odds = reduce(lambda total, rule: total + F.when(_holds(rule, statistics), F.lit(rule.weight)).otherwise(0.0), self.rules, F.lit(self.intercept))
         return 1 / (1 + F.exp(-odds))
 
@@ -41,30 +50,23 @@ def _holds(rule: Rule, statistics: str) -> Column:
     return reduce(lambda a, b: a & b, tests)
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of ``FEATURES`` of a whole text; a null or empty text has zeros."""
-    text = F.coalesce(text, F.lit(""))
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
-    words, lines = F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.split(text, "\n")
-    n_words, n_lines, n_chars = (F.greatest(F.size(words), F.lit(1)), F.greatest(F.size(lines), F.lit(1)), F.greatest(F.length(text), F.lit(1)))
-    values = {
-        "n_words": F.size(words).cast("double"),
-        "word_length": F.length(text) / n_words,
-        "upper": count(r"\p{Lu}+") / n_words,
-        "digits": count(r"\p{Nd}+") / n_words,
-        "symbols": count(r"[^\p{L}\p{N}\s.,;:'\-]+") / n_words,
-        "marks": count(r"[.,;:]+") / n_words,
-        "stops": count(r"[.!?](?=\s|$)") / n_words,
-        "distinct_words": F.size(F.array_distinct(words)) / n_words,
-        "distinct_lines": F.size(F.array_distinct(lines)) / n_lines,
-        "line_words": n_words / n_lines,
-    }
-    return F.struct(*[values[name].alias(name) for name in FEATURES])
+def statistics_of(text: bytes | None) -> tuple[float, ...]:
+    """``FEATURES`` of one UTF-8 text; a null or empty text has zeros. Bytes outside ASCII count as letters."""
+    text = text or b""
+    counts, words, lines = np.bincount(np.frombuffer(text, np.uint8), minlength=256), text.split(), text.split(b"\n")
+    n_words = max(1, len(words))
+    shares = [int(counts[chars].sum()) / n_words for chars in (LETTERS, CAPITALS, DIGITS, SYMBOLS, MARKS, STOPS)]
+    return (float(len(words)), *shares, len(set(words)) / n_words, len(set(lines)) / len(lines) if text else 0.0, len(words) / len(lines))
 
 
 def with_statistics(docs: DataFrame, name: str = "_statistics") -> DataFrame:
-    """``docs`` plus the statistics struct. It comes out of an ``explode``, so that filters on it do not compute it again."""
-    return docs.select("*", F.explode(F.array(text_statistics(F.col("text")))).alias(name))
+    """``docs`` plus the statistics struct of its whole ``text``."""
+
+    def run(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([statistics_of(t) for t in texts], columns=FEATURES)
+
+    kind = T.StructType([T.StructField(feature, T.DoubleType()) for feature in FEATURES])
+    return docs.withColumn(name, F.pandas_udf(run, kind)(F.col("text").cast("binary")))
 
 
 def _paths(node, conditions: tuple = ()) -> list[tuple]:
@@ -77,7 +79,7 @@ def _paths(node, conditions: tuple = ()) -> list[tuple]:
     return found
 
 
-def train_rules(docs: DataFrame, labels: DataFrame, sample: int = 20_000, trees: int = 20, depth: int = 3, penalty: float = 0.001) -> RuleModel:
+def train_rules(docs: DataFrame, labels: DataFrame, sample: int = 20_000, trees: int = 8, depth: int = 3, penalty: float = 0.001) -> RuleModel:
     """Learn ``quality`` (0 or 1) from the labelled documents.
 
     Shallow trees of a random forest propose rules, and a lasso logistic regression keeps
@@ -97,7 +99,7 @@ def train_rules(docs: DataFrame, labels: DataFrame, sample: int = 20_000, trees:
     paths = sorted({path for tree in forest.trees for path in _paths(tree._call_java("rootNode"))})
     rules = [Rule(path) for path in paths]
     met = rows.select("label", F.array(*[_holds(r, "_statistics").cast("double") for r in rules]).alias("met"))
-    fitted = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60).fit(met.select("label", array_to_vector("met").alias("features")))
+    fitted = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=40).fit(met.select("label", array_to_vector("met").alias("features")))
     weighted = [Rule(r.conditions, float(w)) for r, w in zip(rules, fitted.coefficients) if w]
     return RuleModel(float(fitted.intercept), tuple(weighted))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorwatch.llm import licenses, mixing, packing, quality, secrets, simhash, sketches
+from tremorwatch.llm import licenses, mixing, ngrams, packing, quality, secrets, simhash, sketches
 from tremorwatch.session import shared_dir
 from tremorwatch.sources.tables import table_path
 
@@ -65,3 +65,10 @@ def pack_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 1,024 tokens."""
     pieces = packing.token_pieces(_table(spark, base_dir, "documents"), os.environ["TOKENIZER_DIR"], length=1024).checkpoint()
     return packing.pack(pieces, capacity=1024).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of four fifths of them; fold 1 is held out."""
+    docs = _table(spark, base_dir, "documents")
+    model = ngrams.train(docs.where(_fold(5) != 1))
+    return ngrams.score(docs, model).select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

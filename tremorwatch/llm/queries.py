@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorwatch.llm import licenses, mixing, ngrams, packing, quality, secrets, simhash, sketches
+from tremorwatch.llm import language, licenses, mixing, neighbours, ngrams, packing, quality, secrets, simhash, sketches
 from tremorwatch.session import shared_dir
 from tremorwatch.sources.tables import table_path
 
@@ -72,3 +72,15 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     model = ngrams.train(docs.where(_fold(5) != 1))
     return ngrams.score(docs, model).select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; fold 1 is held out."""
+    docs = _table(spark, base_dir, "documents")
+    found = language.identify(docs, language.train(docs.where(_fold(3) != 1)))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every embedding whose id is divisible by 20."""
+    return neighbours.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, count=20)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_NUMBERS = 1 << 22  # components of the vectors in one block
+BLOCK_NUMBERS = 1 << 20  # components of the vectors in one block
 QUERY_BLOCK = 4096
 BOUND = 3.0  # standard deviations that an estimate may be off
 SEED = 29

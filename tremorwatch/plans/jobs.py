@@ -28,12 +28,16 @@ PREPARED_OUT = ("seq", "site_id", "recorded_at") + MEASUREMENTS
 
 
 def materialise(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return the stored table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new table below ``path`` and return the stored table, with the types of ``df``.
+
+    Earlier results stay readable, as callers may still hold them.
+    """
+    path = f"{path}/{_run_tag()}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)
 
 

@@ -38,13 +38,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write lineage-cutting tables, model bundles and stream checkpoints
-    below it. When the setting is unset (a local run), a fresh folder is made
-    and set on the session so that later calls agree.
+    below it. When the setting is unset, a local run gets a fresh folder, set on
+    the session so that later calls agree; on a cluster that is an error, as each
+    machine would write to its own disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="tremorwatch-")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:

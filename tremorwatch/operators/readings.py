@@ -133,7 +133,7 @@ def reading_features(prepared: DataFrame, zero_fill: bool = True) -> DataFrame:
 LATEST_COLUMNS = ("inj_whp", "inj_flow", "prod_whp", "prod_flow")
 
 
-def latest_reading(rows: DataFrame, max_broadcast_sites: int = 1_000_000) -> DataFrame:
+def latest_reading(rows: DataFrame) -> DataFrame:
     """Each site's last reading in ``(recorded_at, seq)`` order with its pressure and flow steps.
 
     Two grouped maxima of ``(recorded_at, seq, values)`` structs: the first
@@ -144,7 +144,6 @@ def latest_reading(rows: DataFrame, max_broadcast_sites: int = 1_000_000) -> Dat
     row = F.struct("recorded_at", "seq", *LATEST_COLUMNS)
     last = rows.groupBy("site_id").agg(F.max(row).alias("_l"))
     marks = last.select("site_id", F.col("_l.recorded_at").alias("_lt"), F.col("_l.seq").alias("_ls"))
-    marks = series.broadcast_if_small(marks, max_broadcast_sites)
     earlier = rows.join(marks, "site_id").filter(
         (F.col("recorded_at") < F.col("_lt")) | ((F.col("recorded_at") == F.col("_lt")) & (F.col("seq") < F.col("_ls")))
     )
@@ -160,7 +159,7 @@ def latest_reading(rows: DataFrame, max_broadcast_sites: int = 1_000_000) -> Dat
     )
 
 
-def latest_features(rows: DataFrame, max_broadcast_sites: int = 1_000_000) -> DataFrame:
+def latest_features(rows: DataFrame) -> DataFrame:
     """Reading features (zero-filled) of each site's last reading, computed over
     readings as they are: no gap filling and no shutdown removal.
 
@@ -169,7 +168,7 @@ def latest_features(rows: DataFrame, max_broadcast_sites: int = 1_000_000) -> Da
     """
     indexed = series.series_pass(rows.select(*PREPARED_COLUMNS), index_col="row_index")
     last = indexed.groupBy("site_id").agg(F.max("row_index").alias("_last"))
-    tail = indexed.join(series.broadcast_if_small(last, max_broadcast_sites), "site_id").filter(
+    tail = indexed.join(last, "site_id").filter(
         F.col("row_index") > F.col("_last") - LONGEST_HORIZON
     )
     feats = _rolling(tail, with_steps_too=True).filter(F.col("row_index") == F.col("_last"))

@@ -204,7 +204,7 @@ def idle_spells(readings: DataFrame, periods: DataFrame, below: float = 0.1, min
         p.filter(F.col("site_id").isNotNull()).withColumnRenamed("site_id", "_psite"), "_psite"
     ).select(F.col("_psite").alias("site_id"), F.col("_pdate").alias("date"), F.lit(True).alias("_ow"))
     flagged = (
-        idle.join(series.broadcast_if_small(field, series.MAX_BROADCAST_PERIOD_DAYS), "date", "left")
+        idle.join(field, "date", "left")
         .join(own, ["site_id", "date"], "left")
         .withColumn("_cov", F.coalesce(F.col("_fw"), F.col("_ow"), F.lit(False)))
     )

@@ -27,13 +27,6 @@ from tremorwatch.functions.columns import time_bucket
 BUCKET_SECONDS = 3600
 # Rows per block for lag and trailing-window work; must exceed the look-back.
 BLOCK_ROWS = 16384
-# Largest period table (in period-days) that is broadcast to every task.
-MAX_BROADCAST_PERIOD_DAYS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def period_days(periods: DataFrame, site_col: str | None) -> DataFrame:
@@ -57,8 +50,6 @@ def flag_in_periods(df: DataFrame, time_col: str, periods: DataFrame, out: str,
     own = period_days(
         p.filter(F.col("site_id").isNotNull()).withColumnRenamed("site_id", "_psite"), "_psite"
     ).withColumnRenamed("_pdate", "_pdate_s")
-    field = broadcast_if_small(field, MAX_BROADCAST_PERIOD_DAYS)
-    own = broadcast_if_small(own, MAX_BROADCAST_PERIOD_DAYS)
     t = F.col(time_col)
 
     def inside(arr: str) -> Column:

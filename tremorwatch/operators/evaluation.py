@@ -217,9 +217,10 @@ def approx_score_percentile(scores: DataFrame, keys: Sequence[str], prob: str =
     return out.withColumn("ml_level", ml_level(F.col("percentile"))).drop("_q")
 
 
-def class_balance(samples: DataFrame, keys: Sequence[str], label: str = "has_event") -> DataFrame:
-    pos = _positive(label)
-    out = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"), F.count_if(pos).alias("positives"))
+def class_balance(samples: DataFrame, groups: DataFrame, label: str = "has_event") -> DataFrame:
+    """One row of counts and shares for every row of ``groups`` (its columns are the keys), also for those without samples."""
+    counted = samples.groupBy(*groups.columns).agg(F.count(F.lit(1)).alias("total"), F.count_if(_positive(label)).alias("positives"))
+    out = groups.join(counted, groups.columns, "left").fillna(0, ["total", "positives"])
     out = out.withColumn("negatives", F.col("total") - F.col("positives"))
     return out.withColumns(
         {

@@ -4,11 +4,14 @@ cross-validated held-out predictions."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from tremorwatch.config import ForestPreset
 from tremorwatch.operators import sampling
@@ -70,19 +73,17 @@ def cross_validate(samples: DataFrame, preset: ForestPreset, n_features: int, ke
     """Held-out probability of every sample from the fold model that did not see it.
 
     Folds are stratified; each fold model is standardised and weighted on its
-    own training folds only.
+    own training folds only. The folds are fitted side by side.
     """
-    folded = sampling.stratified_folds(samples, keys, label, preset.folds, preset.seed).persist()
-    parts = []
-    for f in range(1, preset.folds + 1):
-        train = folded.filter(F.col("fold") != f)
-        test = folded.filter(F.col("fold") == f)
-        model, means, stds, _ = fit(train, preset, n_features, label, features)
-        parts.append(score(model, test, means, stds, features).select(*keys, label, "fold", "probability"))
-    pooled = parts[0]
-    for p in parts[1:]:
-        pooled = pooled.unionByName(p)
-    return pooled
+    folded = sampling.stratified_folds(samples, keys, label, preset.folds, preset.seed).checkpoint()
+
+    @inheritable_thread_target(samples.sparkSession)
+    def held_out(fold: int) -> DataFrame:
+        model, means, stds, _ = fit(folded.filter(F.col("fold") != fold), preset, n_features, label, features)
+        return score(model, folded.filter(F.col("fold") == fold), means, stds, features).select(*keys, label, "fold", "probability")
+
+    with ThreadPoolExecutor(preset.folds) as pool:
+        return reduce(DataFrame.unionByName, pool.map(held_out, range(1, preset.folds + 1)))
 
 
 def importances(model: RandomForestClassificationModel, names: Sequence[str], spark) -> DataFrame:

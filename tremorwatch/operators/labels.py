@@ -51,6 +51,12 @@ def _explode_buckets(df: DataFrame, time_col: str, lo: int, hi: int, bucket_seco
     return df.withColumn("_b", F.explode(F.sequence(own + F.lit(lo), own + F.lit(hi))))
 
 
+def _marked_buckets(markers: DataFrame, marker_col: str, keys: Sequence[str], bucket_seconds: int) -> DataFrame:
+    """First and last marker time of every bucket that has markers."""
+    return markers.groupBy(*keys, time_bucket(marker_col, bucket_seconds).alias("_b")) \
+        .agg(F.min(marker_col).alias("_first"), F.max(marker_col).alias("_last"))
+
+
 def flag_followed(points: DataFrame, time_col: str, markers: DataFrame, marker_col: str, out: str,
                   horizon_seconds: int, keys: Sequence[str] = ("site_id",), strict_start: bool = False,
                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -58,16 +64,16 @@ def flag_followed(points: DataFrame, time_col: str, markers: DataFrame, marker_c
     (``(t, t + horizon]`` when ``strict_start``). Row count is unchanged.
 
     Per bucket only two marker times matter: the latest marker inside the
-    bucket and the first marker after it within reach. Markers are copied into
-    ``horizon / bucket + 2`` buckets, so the side table grows with the markers
-    only, never with marker-reading pairs.
+    bucket and the first marker after it within reach. One marker per bucket is copied
+    into ``horizon / bucket + 2`` buckets, so the side table grows with the time that
+    markers cover, never with marker-reading pairs.
     """
     reach = -(-horizon_seconds // bucket_seconds)
-    m = markers.select(*keys, F.col(marker_col).alias("_m"))
-    inside = m.withColumn("_b", time_bucket("_m", bucket_seconds)).groupBy(*keys, "_b").agg(F.max("_m").alias("_in_max"))
+    held = _marked_buckets(markers, marker_col, keys, bucket_seconds)
+    inside = held.select(*keys, "_b", F.col("_last").alias("_in_max"))
     ahead = (
-        _explode_buckets(m, "_m", -1 - reach, -1, bucket_seconds)
-        .groupBy(*keys, "_b").agg(F.min("_m").alias("_next"))
+        _explode_buckets(held, "_first", -1 - reach, -1, bucket_seconds)
+        .groupBy(*keys, "_b").agg(F.min("_first").alias("_next"))
     )
     table = inside.join(ahead, [*keys, "_b"], "full")
     t = F.col(time_col)
@@ -86,11 +92,11 @@ def flag_preceded(points: DataFrame, time_col: str, markers: DataFrame, marker_c
                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add boolean ``out``: some marker of the same keys lies in ``[t - horizon, t]``."""
     reach = -(-horizon_seconds // bucket_seconds)
-    m = markers.select(*keys, F.col(marker_col).alias("_m"))
-    inside = m.withColumn("_b", time_bucket("_m", bucket_seconds)).groupBy(*keys, "_b").agg(F.min("_m").alias("_in_min"))
+    held = _marked_buckets(markers, marker_col, keys, bucket_seconds)
+    inside = held.select(*keys, "_b", F.col("_first").alias("_in_min"))
     behind = (
-        _explode_buckets(m, "_m", 1, 1 + reach, bucket_seconds)
-        .groupBy(*keys, "_b").agg(F.max("_m").alias("_prev"))
+        _explode_buckets(held, "_last", 1, 1 + reach, bucket_seconds)
+        .groupBy(*keys, "_b").agg(F.max("_last").alias("_prev"))
     )
     table = inside.join(behind, [*keys, "_b"], "full")
     t = F.col(time_col)

@@ -35,7 +35,7 @@ def materialise(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     path = f"{path}/{_run_tag()}"
     writer = df.write
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *map(F.col, partition_by)).write.partitionBy(*partition_by)
     writer.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)
@@ -44,18 +44,20 @@ def materialise(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 # ---------------------------------------------------------------- ingestion
 
 def ingest_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean the raw telemetry into the reading table (one row per seq, dated,
-    NaN as NULL), quarantine undated rows, and return the stored table."""
-    ws = Workspace(spark, base_dir)
-    path = ws.output_path("tables", "readings")
-    telemetry.ingest_telemetry(ws.table("telemetry"), path, ws.output_path("quarantine", "undated_readings"))
+    """Clean the raw telemetry into a new reading table (one row per seq, dated,
+    NaN as NULL), quarantine undated rows, store the counts of both as a report,
+    and return the stored table."""
+    ws, run = Workspace(spark, base_dir), _run_tag()
+    path = f"{ws.output_path('tables', 'readings')}/{run}"
+    counts = telemetry.ingest_telemetry(ws.table("telemetry"), path, f"{ws.output_path('quarantine', 'undated_readings')}/{run}")
+    spark.createDataFrame([counts], "readings long, undated long").write.parquet(f"{ws.output_path('reports', 'ingested_readings')}/{run}")
     return spark.read.parquet(path).select(*telemetry.READING_COLUMNS)
 
 
 def ingest_seismic_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge catalogue revisions into the current event table (one row per live event)."""
     ws = Workspace(spark, base_dir)
-    path = ws.output_path("tables", f"events_{_run_tag()}")
+    path = ws.output_path("tables", "events")
     return catalogue.upsert_catalogue(ws.table("seismic_events"), path)
 
 
@@ -428,7 +430,8 @@ def _sample_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = evaluation.class_balance(_sample_sets(spark, base_dir), ["sample_set"])
+    sets = spark.createDataFrame([("window",), ("daily",)], "sample_set string")
+    out = evaluation.class_balance(_sample_sets(spark, base_dir), sets)
     return out.select("sample_set", "total", "positives", "negatives", "pct_positive", "pct_negative", "neg_per_pos")
 
 

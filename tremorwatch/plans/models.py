@@ -172,10 +172,13 @@ def predict_warnings_with(spark: SparkSession, parsed: DataFrame, requests: Data
 
 
 def predict_warnings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Warning for every request: event probability and flag from the saved window bundle; written as a table."""
+    """Warning for every request: event probability and flag from the saved window bundle; written as a table.
+
+    ``train_window_model`` saves the bundle; without one the job fails.
+    """
     ws = Workspace(spark, base_dir)
     good, _ = uploads.split_lines(ws.table("upload_lines"))
-    out = predict_warnings_with(spark, good, ws.table("warning_requests"), ensure_window_bundle(spark, base_dir))
+    out = predict_warnings_with(spark, good, ws.table("warning_requests"), window_bundle_path(spark, base_dir))
     return jobs.materialise(out, ws.output_path("tables", "warnings"))
 
 
@@ -246,6 +249,7 @@ def hybrid_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = readings.latest_reading(ws.readings)
     feats = readings.latest_features(ws.readings)
     scored = forest.score(b.model, feats, b.meta["means"], b.meta["stds"]).select("site_id", "probability")
+    scored = jobs.materialise(scored, ws.output_path("tables", "live_scores"))  # ranks are joined on these very numbers
     limits = b.tables["thresholds"].select("site_id", "param", "yellow", "red")
     judged = rules.judge(rules.attach_limits(latest, limits, fallback=limits.limit(0)))
     judged = judged.withColumnRenamed("level", "rule_level")
@@ -256,7 +260,8 @@ def hybrid_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     ranks = evaluation.count_greater(values, ["_all"], "probability", weight="_wt")
     out = judged.join(scored, "site_id", "left").join(ranks.drop("_all"), "probability", "left")
-    out = out.withColumn("percentile", F.lit(100.0) * F.col("n_greater") / F.col("n_group"))
+    unranked = F.raise_error(F.format_string("site %s has no model score rank", "site_id")).cast("double")
+    out = out.withColumn("percentile", F.coalesce(F.lit(100.0) * F.col("n_greater") / F.col("n_group"), unranked))
     out = out.withColumn("ml_level", evaluation.ml_level(F.col("percentile")))
     out = out.withColumn("anomaly", F.col("probability") >= F.lit(float(b.meta["cutoff"])))
     out = out.withColumn("level", rules.combine_levels(F.col("rule_level"), F.col("ml_level")))

@@ -42,18 +42,15 @@ def undated_rows(raw: DataFrame) -> DataFrame:
 def write_readings(readings: DataFrame, path: str) -> None:
     """Write the reading table partitioned by calendar day, clustered by site.
 
-    The write replaces whole day partitions (dynamic overwrite), so a re-run
-    or a resumed run rewrites the same partitions and never doubles a row.
+    Spark splits a day with many readings over several tasks and files.
     Within a day the rows are sorted by site and time, so a site's readings of
     one day sit together and scans filtered by site skip most row groups.
     """
     out = readings.withColumn("date", F.to_date("recorded_at"))
     (
-        out.repartition("date")
-        .sortWithinPartitions("site_id", "recorded_at", "seq")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
+        out.hint("rebalance", F.col("date"))
+        .sortWithinPartitions("date", "site_id", "recorded_at", "seq")
+        .write.partitionBy("date")
         .parquet(path)
     )
 
@@ -63,7 +60,7 @@ def ingest_telemetry(raw: DataFrame, readings_path: str, quarantine_path: str) -
     readings = clean_readings(raw)
     write_readings(readings, readings_path)
     undated = undated_rows(raw)
-    undated.write.mode("overwrite").parquet(quarantine_path)
+    undated.write.parquet(quarantine_path)
     spark = raw.sparkSession
     return {
         "readings": spark.read.parquet(readings_path).count(),

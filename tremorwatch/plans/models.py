@@ -1,7 +1,8 @@
 """Training and scoring jobs of the three risk models: ``job(spark, base_dir) -> DataFrame``.
 
 Trained bundles are stored below the session's shared folder, one per input
-folder and variant; jobs that need a bundle train it first when none exists.
+folder and variant; jobs that report on a bundle train it first when none exists,
+while ``predict_warnings`` fails without one.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def _train_cv(spark: SparkSession, samples: DataFrame, preset: ForestPreset, nam
     forest.class_counts(samples, "has_event")
     pooled = forest.cross_validate(samples, preset, n_features, ["site_id", "date"], "has_event")
     pooled = jobs.materialise(pooled, f"{path}_holdout")
-    model, means, stds, _ = forest.fit(samples, preset, n_features, "has_event")
+    spread = samples.repartition(spark.sparkContext.defaultParallelism, "site_id", "date")  # few rows, but hundreds of trees
+    model, means, stds, _ = forest.fit(spread, preset, n_features, "has_event")
     meta = {
         "variant": preset.variant, "trained_at": _now(), "n_trees": preset.n_trees, "max_depth": preset.max_depth,
         "min_leaf": preset.min_leaf, "n_base_features": n_base, "window_days": window_days,

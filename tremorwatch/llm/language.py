@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorwatch.llm.rows import row_key
+
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 4
 UNKNOWN = "und"
@@ -44,8 +46,8 @@ def grams_of(word: str) -> Iterator[str]:
 def train(docs: DataFrame, sample: int = 4_000, least: int = 2) -> LanguageModel:
     """Learn word and n-gram frequencies per language from ``docs`` (``doc_id, text, lang``).
 
-    At most ``sample`` rows with a language are used, the first by a hash of their id and text. Words seen
-    under ``least`` times are left to their n-grams. Frequencies are smoothed by half a count.
+    At most ``sample`` rows with a language are used, the first by a hash of their id and text; a repeated row
+    counts once. Words seen under ``least`` times are left to their n-grams. Frequencies are smoothed by half a count.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,8 +61,11 @@ def train(docs: DataFrame, sample: int = 4_000, least: int = 2) -> LanguageModel
             columns = list(zip(*[(*key, times) for key, times in found.items()])) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.bool_(), pa.string(), pa.int64()))], ["lang", "whole", "part", "times"])
 
-    chosen = docs.where(F.col("lang").isNotNull()).select("lang", "text", F.xxhash64("doc_id", "text").alias("turn")).orderBy("turn").limit(sample)
-    counted = chosen.select("lang", "text").repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) \
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = docs.where(F.col("lang").isNotNull()).select("lang", "text", row_key().alias("turn"))
+    turns = known.select("turn").distinct().orderBy("turn").limit(sample)  # ranked by their hashes alone: no task gathers texts
+    chosen = known.join(F.broadcast(turns), "turn").repartition(spread, "turn").dropDuplicates(["turn"])
+    counted = chosen.select("lang", "text") \
         .mapInArrow(count, "lang string, whole boolean, part string, times long") \
         .groupBy("whole", "part", "lang").agg(F.sum("times").alias("times")) \
         .groupBy("whole", "part").agg(F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("by_lang"), F.sum("times").alias("times")) \

@@ -41,15 +41,28 @@ def stratified_folds(samples: DataFrame, keys: Sequence[str], label: str = "has_
 
 
 def chronological_split(samples: DataFrame, train_fraction: float = 0.8, time_col: str = "recorded_at",
-                        tie_col: str = "seq", bucket_seconds: int = 60) -> DataFrame:
-    """Add ``split``: the first floor(fraction x n) rows in global ``(time, tie)`` order are 'train', the rest 'test'."""
-    n = samples.count()
-    cut = int(train_fraction * n)
-    ranked = _global_rank(
-        samples.withColumn("_all", F.lit(0)), ["_all"], time_bucket(time_col, bucket_seconds),
-        [F.col(time_col), F.col(tie_col)],
-    )
-    return ranked.withColumn("split", F.when(F.col("_rank") <= cut, "train").otherwise("test")).drop("_all", "_rank")
+                        tie_col: str = "seq") -> DataFrame:
+    """Add ``split``: the first floor(fraction x n) rows in global ``(time, tie)`` order are 'train', the rest 'test'.
+
+    Counts per day, then per minute of one day, lead to the last training row, and every row is
+    compared with it. Only the rows of that minute are ever sorted.
+    """
+    rank = int(train_fraction * samples.count())
+    if not rank:
+        return samples.withColumn("split", F.lit("test"))
+    rows = samples.select(F.col(time_col).alias("t"), F.col(tie_col).alias("tie"))
+    for seconds in (86_400, 60):
+        bucket = time_bucket("t", seconds)
+        for value, count in rows.groupBy(bucket.alias("b")).count().orderBy("b").collect():  # bounded by the calendar
+            if rank <= count:
+                break
+            rank -= count
+        rows = rows.where(bucket == F.lit(value))
+    last = rows.orderBy("t", "tie").limit(rank).agg(F.max(F.struct("t", "tie")).alias("last")) \
+        .select(F.col("last.t").cast("string"), "last.tie").first()
+    time = F.lit(last[0]).cast(samples.schema[time_col].dataType)
+    train = (F.col(time_col) < time) | ((F.col(time_col) == time) & (F.col(tie_col) <= F.lit(last[1])))
+    return samples.withColumn("split", F.when(train, "train").otherwise("test"))
 
 
 def feature_stats(samples: DataFrame, n_features: int, features: str = "features") -> tuple[list[float], list[float]]:

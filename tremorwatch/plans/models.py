@@ -229,6 +229,7 @@ def train_reading_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, base_dir: str) -> DataFrame:
     samples = jobs.reading_training_set(spark, base_dir).select("seq", "site_id", "recorded_at")
+    samples = jobs.materialise(samples, Workspace(spark, base_dir).output_path("tables", "split_readings"))
     return sampling.chronological_split(samples, TRAIN_FRACTION).select("seq", "site_id", "recorded_at", "split")
 
 

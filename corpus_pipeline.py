@@ -37,9 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents' tokens in sequences of 1,024."""
+    """Place all documents' tokens in sequences of 1,024; each piece carries its token ids."""
     shared_dir(spark)
-    return packing.pack(packing.token_pieces(docs, os.environ["TOKENIZER_DIR"], length=1024).checkpoint(), capacity=1024)
+    pieces = packing.token_pieces(docs, os.environ["TOKENIZER_DIR"], length=1024, with_ids=True)
+    return packing.pack(pieces.checkpoint(), capacity=1024)
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tremorwatch.llm import language, licenses, mixing, neighbours, ngrams, packing, quality, secrets, simhash, sketches
 from tremorwatch.session import shared_dir
 
@@ -107,6 +108,13 @@ def test_packing_round_trip(docs):
         assert (sequence.length.cumsum() - sequence.length == sequence.offset).all() and sequence.length.sum() <= 64
 
 
+def test_packed_corpus_holds_every_token(spark, docs):
+    packed = corpus_pipeline.pack_sequences(spark, docs.where("doc_id in (7, 10)"), "").toPandas()
+    encoding = packing.load_encoding(os.environ["TOKENIZER_DIR"])
+    texts = {row.doc_id: encoding.decode(list(np.frombuffer(row.ids, "<u4")[:-1])) for row in packed.itertuples()}
+    assert texts == {row[0]: row[1] for row in ROWS if row[0] in (7, 10)}
+
+
 def test_plans_use_every_piece_and_stay_near_the_bound():
     lengths = np.random.default_rng(5).integers(1, 65, 20_000)
     histogram = np.bincount(lengths, minlength=65)

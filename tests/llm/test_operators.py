@@ -123,6 +123,17 @@ def test_plans_use_every_piece_and_stay_near_the_bound():
     assert sum(times for times, _ in plan) <= 1.01 * lengths.sum() / 64 + 1
 
 
+def test_plans_leave_free_room_where_that_saves_sequences():
+    histogram = np.zeros(1025, np.int64)
+    histogram[[600, 256]] = 12_000
+    plan = packing.plan_sequences(histogram)
+    assert (sum(times * pattern for times, pattern in plan) == histogram).all()
+    assert sum(times for times, _ in plan) == 12_000
+    histogram = np.zeros(1025, np.int64)
+    histogram[[500, 300, 200]] = 6_000, 6_000, 12_000
+    assert sum(times for times, _ in packing.plan_sequences(histogram)) <= 7_201
+
+
 def test_bigram_probabilities_sum_to_one(spark, docs):
     made = spark.createDataFrame([("a b a b c",), ("b a",), (None,), ("A c c",)], "text string")
     scorer = ngrams.Scorer(ngrams.train(made))

@@ -18,6 +18,8 @@ from tremorwatch.llm.rows import row_key
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 GROUP_BITS = 10
+# Share of sequences by which a plan may exceed the proven least number before it is improved.
+NEAR = 0.001
 
 
 def load_encoding(folder: str):
@@ -60,63 +62,77 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 1024, end_id
     return docs.select("doc_id", row_key().alias("key"), "text").mapInArrow(run, schema)
 
 
-def _cheapest_full(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray | None:
-    """Counts per length of the cheapest sequence without a free token: a knapsack by dynamic programming."""
-    cost, last = np.full(capacity + 1, np.inf), np.zeros(capacity + 1, int)
-    cost[0] = 0.0
+def _dearest(prices: np.ndarray) -> np.ndarray:
+    """Counts per length of the sequence with the highest total price: a knapsack by dynamic programming.
+
+    ``prices[k]`` is the price of length k. A length without a price is free room and is not counted.
+    """
+    capacity = len(prices) - 1
+    worth, last = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
     for room in range(1, capacity + 1):
-        fitting = lengths[: np.searchsorted(lengths, room, "right")]
-        if len(fitting):
-            costs = cost[room - fitting] + prices[fitting]
-            last[room] = fitting[low := costs.argmin()]
-            cost[room] = costs[low]
-    if np.isinf(cost[capacity]):
-        return None
+        totals = worth[room - 1 :: -1] + prices[1 : room + 1]
+        last[room] = totals.argmax() + 1
+        worth[room] = totals[last[room] - 1]
     pattern, room = np.zeros(capacity + 1, np.int64), capacity
     while room:
-        pattern[last[room]] += 1
+        pattern[last[room]] += prices[last[room]] > 0
         room -= last[room]
     return pattern
 
 
+def _first_patterns(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pattern per length, and its fractional times: best-fit, each pattern used until it uses up a length."""
+    capacity, left = len(counts) - 1, counts.astype(float)
+    still, patterns, times = counts > 0, [], []
+    while still.any():
+        pattern, room = np.zeros(capacity + 1, np.int64), capacity
+        while len(fitting := np.flatnonzero(still[: room + 1])):
+            pattern[fitting[-1]] = room // fitting[-1]
+            room %= fitting[-1]
+        held = np.flatnonzero(pattern)
+        shares = left[held] / pattern[held]
+        patterns.append(pattern)
+        times.append(shares.min())
+        left = np.maximum(left - times[-1] * pattern, 0)
+        still[held[shares.argmin()]] = False
+    return np.array(patterns).reshape(-1, capacity + 1), np.array(times)
+
+
 def _solve_program(counts: np.ndarray, rounds: int) -> list[tuple[float, np.ndarray]]:
-    """Fractional times of full sequence patterns that together use no length more often than ``counts`` has it.
+    """Fractional times of sequence patterns, free room allowed, that hold ``counts`` in the fewest sequences.
 
-    Multiplicative weights on the program "most full sequences from these pieces": each round takes
-    the pattern whose pieces are cheapest, as often as its scarcest length allows, and raises the
-    price of a length exponentially with the share of it that was used.
+    The simplex method with generated columns: each round brings in the pattern worth most at the
+    current prices. It ends when the total is within ``NEAR`` of the lower bound that the prices prove.
     """
-    capacity, lengths = len(counts) - 1, np.flatnonzero(counts)
-    prices, used, times = np.zeros(capacity + 1), np.zeros(capacity + 1), []
-    prices[lengths] = 1 / counts[lengths]
+    lengths, bound = np.flatnonzero(counts), counts @ np.arange(len(counts)) / (len(counts) - 1)
+    patterns, times = _first_patterns(counts)
+    inverse = np.linalg.inv(patterns[:, lengths].T)
+    prices = inverse.sum(0)
     for _ in range(rounds):
-        pattern = _cheapest_full(prices, lengths, capacity)
-        if pattern is None:
+        offered = np.zeros(len(counts))
+        offered[lengths] = np.where(prices > 1e-12, prices, 0)
+        pattern = _dearest(offered)
+        worth = offered @ pattern
+        bound = max(bound, offered @ counts / worth)
+        if worth <= 1 + 1e-9 or times.sum() <= bound * (1 + NEAR):
             break
-        held = pattern > 0
-        amount = float((counts[held] / pattern[held]).min())
-        times.append((amount, pattern))
-        share = pattern[held] * amount / counts[held]
-        used[held] += share
-        prices[held] *= np.exp(share)
-    return [(amount / max(1.0, used.max()), pattern) for amount, pattern in times]
-
-
-def plan_sequences(histogram: np.ndarray, rounds: int = 300) -> list[tuple[int, np.ndarray]]:
-    """How to fill sequences: (times, count of each piece length) whose sum is ``histogram``.
-
-    ``histogram[k]`` counts pieces of length k, and its last index is the capacity. The solution
-    of the linear program over patterns is rounded down; the pieces that leaves go into sequences
-    best-fit, longest first. The work depends on the capacity, not on the number of pieces.
-    """
-    capacity, left = len(histogram) - 1, histogram.astype(np.int64)
-    plan = [(int(left[capacity]), np.eye(1, capacity + 1, capacity, dtype=np.int64)[0])]
-    left[capacity] = 0
+        change = inverse @ pattern[lengths]
+        ratios = np.divide(times, change, out=np.full(len(times), np.inf), where=change > 1e-9)
+        out = ratios.argmin()
+        amount = ratios[out]
+        times = np.maximum(times - amount * change, 0)
+        times[out], patterns[out] = amount, pattern
+        row = inverse[out] / change[out]
+        inverse -= np.outer(change, row)
+        inverse[out] = row
+        prices = prices + (1 - worth) * row
+    return list(zip(times, patterns))
+
+
+def _best_fit(left: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Sequences for all pieces of the histogram ``left``: the longest piece first, then the longest that fits."""
+    capacity, left, plan = len(left) - 1, left.copy(), []
     lengths = np.arange(capacity + 1)
-    for amount, pattern in _solve_program(left, rounds):
-        if amount >= 1:
-            plan.append((int(amount), pattern))
-            left -= int(amount) * pattern
     while left.any():
         pattern, room = np.zeros(capacity + 1, np.int64), capacity
         while room and len(fitting := np.flatnonzero(left[: room + 1] > pattern[: room + 1])):
@@ -127,7 +143,31 @@ def plan_sequences(histogram: np.ndarray, rounds: int = 300) -> list[tuple[int,
         times = int((left[used] // pattern[used]).min())
         plan.append((times, pattern))
         left -= times * pattern
-    return [(times, pattern) for times, pattern in plan if times]
+    return plan
+
+
+def plan_sequences(histogram: np.ndarray, rounds: int = 5000) -> list[tuple[int, np.ndarray]]:
+    """How to fill sequences: (times, count of each piece length) whose sum is ``histogram``.
+
+    ``histogram[k]`` counts pieces of length k, and its last index is the capacity. Where best-fit
+    alone leaves more than ``NEAR`` of the room free, the linear program over patterns is solved and
+    rounded down, the pieces that leaves are placed best-fit, and the shorter plan is taken. The
+    work depends on the capacity, not on the number of pieces.
+    """
+    capacity, left = len(histogram) - 1, histogram.astype(np.int64)
+    full = [(int(left[capacity]), np.eye(1, capacity + 1, capacity, dtype=np.int64)[0])] if left[capacity] else []
+    left[capacity] = 0
+    simple = _best_fit(left)
+    fewest = -(-int(left @ np.arange(capacity + 1)) // capacity)
+    if sum(times for times, _ in simple) <= fewest * (1 + NEAR):
+        return full + simple
+    plan = []
+    for amount, pattern in _solve_program(left, rounds):
+        held = pattern > 0
+        if times := min(int(amount + 1e-6), int((left[held] // pattern[held]).min())):
+            plan.append((times, pattern))
+            left -= times * pattern
+    return full + min(simple, plan + _best_fit(left), key=lambda p: sum(times for times, _ in p))
 
 
 def _slots(plan: list[tuple[int, np.ndarray]]) -> list[tuple[int, int, int, int, int, int]]:

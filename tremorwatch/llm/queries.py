@@ -1,4 +1,4 @@
-"""Corpus jobs ``job(spark, base_dir) -> DataFrame`` over the tables ``documents``, ``labels`` and ``embeddings``."""
+"""Corpus jobs ``job(spark, base_dir) -> DataFrame`` over the tables ``documents``, ``labels``, ``embeddings``, ``benchmark`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorwatch.llm import language, licenses, mixing, neighbours, ngrams, packing, quality, secrets, simhash, sketches
+from tremorwatch.llm import language, licenses, mixing, neighbours, ngrams, packing, quality, search, secrets, simhash, sketches, urls
 from tremorwatch.session import shared_dir
 from tremorwatch.sources.tables import table_path
 
+# Sites in the corpus by domain and language part; the longest fitting rule counts.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     shared_dir(spark)
@@ -84,3 +87,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every embedding whose id is divisible by 20."""
     return neighbours.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that best match the terms of every benchmark item."""
+    return search.search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), count=20)
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's address lets it into the corpus, and the site rule that says so."""
+    return urls.judge_urls(_table(spark, base_dir, "pages"), SITE_RULES).select("page_id", "host", "path", "rule", "verdict", "glob")

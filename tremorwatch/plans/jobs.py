@@ -22,7 +22,8 @@ from tremorwatch.config import (
 from tremorwatch.functions.columns import ratio_or_null
 from tremorwatch.operators import daily, evaluation, labels, profiles, readings, reports, rules, sampling, uploads
 from tremorwatch.plans.workspace import Workspace
-from tremorwatch.sources import catalogue, telemetry
+from tremorwatch.sources import catalogue, csv_files, telemetry
+from tremorwatch.sources.tables import table_path
 
 PREPARED_OUT = ("seq", "site_id", "recorded_at") + MEASUREMENTS
 
@@ -46,12 +47,12 @@ def materialise(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def ingest_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the raw telemetry into a new reading table (one row per seq, dated,
     NaN as NULL), quarantine undated rows, store the counts of both as a report,
-    and return the stored table."""
+    and return the stored table. Later jobs read it until the telemetry changes."""
     ws, run = Workspace(spark, base_dir), _run_tag()
-    path = f"{ws.output_path('tables', 'readings')}/{run}"
+    path = f"{ws.readings_path()}/{run}"
     counts = telemetry.ingest_telemetry(ws.table("telemetry"), path, f"{ws.output_path('quarantine', 'undated_readings')}/{run}")
     spark.createDataFrame([counts], "readings long, undated long").write.parquet(f"{ws.output_path('reports', 'ingested_readings')}/{run}")
-    return spark.read.parquet(path).select(*telemetry.READING_COLUMNS)
+    return telemetry.read_readings(spark, path)
 
 
 def ingest_seismic_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,6 +62,22 @@ def ingest_seismic_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalogue.upsert_catalogue(ws.table("seismic_events"), path)
 
 
+def import_telemetry_csv(spark: SparkSession, csv_path: str, base_dir: str) -> DataFrame:
+    """Add telemetry from CSV files to the input folder ``base_dir`` and return its new reading table.
+
+    Files may order their columns as they like. An absent column or a time in another form than
+    ``yyyy-MM-dd HH:mm:ss.ffffff`` fails the job before anything is added. Files imported twice count once.
+    """
+    csv_files.read_telemetry_csv(spark, csv_path).write.mode("append").parquet(table_path(base_dir, "telemetry"))
+    return ingest_telemetry(spark, base_dir)
+
+
+def import_catalogue_csv(spark: SparkSession, csv_path: str, base_dir: str) -> DataFrame:
+    """Add catalogue revisions from CSV files to the input folder ``base_dir`` and return the current event table."""
+    csv_files.read_catalogue_csv(spark, csv_path).write.mode("append").parquet(table_path(base_dir, "seismic_events"))
+    return ingest_seismic_catalogue(spark, base_dir)
+
+
 def _run_tag() -> str:
     import uuid
 

@@ -1,8 +1,8 @@
 """Training and scoring jobs of the three risk models: ``job(spark, base_dir) -> DataFrame``.
 
-Trained bundles are stored below the session's shared folder, one per input
-folder and variant; jobs that report on a bundle train it first when none exists,
-while ``predict_warnings`` fails without one.
+Trained bundles are stored below the session's shared folder, one per variant and
+content of the input tables; jobs that report on a bundle train it first when the
+tables have changed or none exists, while ``predict_warnings`` fails then.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def _train_cv(spark: SparkSession, samples: DataFrame, preset: ForestPreset, nam
 
 
 def window_bundle_path(spark: SparkSession, base_dir: str) -> str:
-    return Workspace(spark, base_dir).output_path("bundles", "window")
+    return Workspace(spark, base_dir).bundle_path("window")
 
 
 def train_window_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def train_daily_model(spark: SparkSession, base_dir: str) -> DataFrame:
     ws = Workspace(spark, base_dir)
     samples = jobs.materialise(jobs.daily_training_set(spark, base_dir), ws.output_path("tables", "daily_samples"))
     limits = jobs.daily_thresholds(spark, base_dir)
-    report = _train_cv(spark, samples, DAILY_PRESET, DAILY_FEATURES, ws.output_path("bundles", "daily"),
+    report = _train_cv(spark, samples, DAILY_PRESET, DAILY_FEATURES, ws.bundle_path("daily"),
                        len(DAILY_FEATURES), 1, {"thresholds": limits})
     return jobs.materialise(report, ws.output_path("reports", "daily_cv"))
 
@@ -187,7 +187,7 @@ def predict_warnings(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----------------------------------------------------------- reading model
 
 def reading_bundle_path(spark: SparkSession, base_dir: str) -> str:
-    return Workspace(spark, base_dir).output_path("bundles", "reading")
+    return Workspace(spark, base_dir).bundle_path("reading")
 
 
 def train_reading_model(spark: SparkSession, base_dir: str) -> DataFrame:

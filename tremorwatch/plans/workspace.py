@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorwatch.config import SIGNIFICANT_MAGNITUDE
 from tremorwatch.operators import daily, labels, readings
 from tremorwatch.session import shared_dir
-from tremorwatch.sources import catalogue, telemetry
-from tremorwatch.sources.tables import read_table
+from tremorwatch.sources import catalogue, digests, telemetry, versions
+from tremorwatch.sources.tables import read_table, table_path
 
 
 class Workspace:
@@ -40,9 +41,31 @@ class Workspace:
     def periods(self) -> DataFrame:
         return self.table("shutdowns")
 
+    def readings_path(self) -> str:
+        """Where ingestion keeps the reading tables of the telemetry files as they are now."""
+        state = digests.file_state(self.spark, table_path(self.base_dir, "telemetry"))
+        return self.output_path("tables", f"readings/{state}")
+
     @cached_property
     def readings(self) -> DataFrame:
-        return telemetry.clean_readings(self.table("telemetry"))
+        """The stored reading table; raw telemetry is cleaned anew where it has changed since, or was never ingested."""
+        stored = versions.newest_run(self.spark, self.readings_path())
+        return telemetry.read_readings(self.spark, stored) if stored else telemetry.clean_readings(self.table("telemetry"))
+
+    def bundle_path(self, variant: str) -> str:
+        """Where the model of this variant is kept that learned from the tables as they are now.
+
+        The name holds a digest of all rows of the tables that models learn from, so a model is never used after they
+        change. Digests are stored by the state of the files, and so computed once for each state.
+        """
+        parts = []
+        for name in ("telemetry", "seismic_events", "shutdowns"):
+            path = self.output_path("digests", f"{name}-{digests.file_state(self.spark, table_path(self.base_dir, name))}")
+            if not versions.newest_run(self.spark, path):
+                rows = [(digests.row_digest(self.table(name)),)]
+                self.spark.createDataFrame(rows, "digest string").coalesce(1).write.parquet(f"{path}/{uuid.uuid4().hex}")
+            parts.append(self.spark.read.parquet(versions.newest_run(self.spark, path)).first()["digest"])
+        return self.output_path("bundles", f"{variant}-{hashlib.sha1(' '.join(parts).encode()).hexdigest()[:12]}")
 
     @cached_property
     def current_events(self) -> DataFrame:

@@ -110,21 +110,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))
-
-
-def read_csv(spark: SparkSession, path: str, name: str, optional: tuple[str, ...] = ()) -> DataFrame:
-    """Read headered CSV files of table ``name`` by column name, with the table's declared types.
-
-    Columns may stand in any order and extra ones are ignored. An ``optional`` column that the files
-    lack is NULL; any other missing column, and a value that does not fit its type, is an error.
-    """
-    raw = spark.read.option("header", True).csv(path)
-    missing = [f.name for f in SCHEMAS[name] if f.name not in raw.columns and f.name not in optional]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return raw.select(*[(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
-
-
-def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read telemetry CSV files; the running counters may be absent."""
-    return read_csv(spark, path, "telemetry", optional=("cum_volume", "cum_inj_energy"))

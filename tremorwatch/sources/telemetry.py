@@ -7,11 +7,13 @@ dated rows with NaN turned into NULL; every later job reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tremorwatch.config import MEASUREMENTS
 from tremorwatch.functions.columns import nan_to_null
+from tremorwatch.sources.tables import SCHEMAS
 
 READING_COLUMNS = ("seq", "site_id", "recorded_at", "ingested_at") + MEASUREMENTS
 
@@ -40,19 +42,21 @@ def undated_rows(raw: DataFrame) -> DataFrame:
 
 
 def write_readings(readings: DataFrame, path: str) -> None:
-    """Write the reading table partitioned by calendar day, clustered by site.
+    """Write the reading table by month, in files that each hold a short stretch of time.
 
-    Spark splits a day with many readings over several tasks and files.
-    Within a day the rows are sorted by site and time, so a site's readings of
-    one day sit together and scans filtered by site skip most row groups.
+    Rows are cut into time ranges, as many as the session has shuffle partitions, so a busy site or day is spread over
+    files. Within a file a site's rows lie together. Scans for recent days or for one site skip the rest by
+    the files' statistics.
     """
-    out = readings.withColumn("date", F.to_date("recorded_at"))
-    (
-        out.hint("rebalance", F.col("date"))
-        .sortWithinPartitions("date", "site_id", "recorded_at", "seq")
-        .write.partitionBy("date")
-        .parquet(path)
-    )
+    out = readings.withColumn("month", F.date_format("recorded_at", "yyyy-MM"))
+    out.repartitionByRange("recorded_at", "seq").sortWithinPartitions("month", "site_id", "recorded_at", "seq") \
+        .write.partitionBy("month").parquet(path)
+
+
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The reading table at ``path``, with the input table's types also where it is empty."""
+    schema = T.StructType([*SCHEMAS["telemetry"].fields, T.StructField("month", T.StringType())])
+    return spark.read.schema(schema).parquet(path).select(*READING_COLUMNS)
 
 
 def ingest_telemetry(raw: DataFrame, readings_path: str, quarantine_path: str) -> dict[str, int]:

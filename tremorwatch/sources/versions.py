@@ -51,3 +51,13 @@ def write_next(df: DataFrame, path: str) -> int:
     version = (have[-1] + 1) if have else 1
     write_version(df, path, version)
     return version
+
+
+def newest_run(spark: SparkSession, path: str) -> str | None:
+    """The latest finished folder directly under ``path``, or None."""
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    done = [(s.getModificationTime(), s.getPath().toString()) for s in fs.listStatus(hpath)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return max(done)[1] if done else None

@@ -470,19 +470,3 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     days = materialise(days.select("site_id", "date", "features"), ws.output_path("tables", "site_day_features"))
     means, stds = sampling.feature_stats(days, len(WINDOW_BASE_FEATURES))
     return sampling.standardize(days, means, stds).select("site_id", "date", "z")
-
-
-# ------------------------------------------------ derivations for streams
-
-def daily_rollup_of(readings_df: DataFrame, periods: DataFrame) -> DataFrame:
-    """Daily rollup of prepared readings derived from a reading table."""
-    prepared = readings.prepare_readings(readings_df, periods, with_index=False)
-    return daily.daily_rollup(prepared).select("site_id", "date", *ROLLUP_COLUMNS)
-
-
-def rule_alerts_of(readings_df: DataFrame, periods: DataFrame, alert_rules: DataFrame) -> DataFrame:
-    """Alerting prepared readings (level RED or YELLOW) with their rule messages."""
-    prepared = readings.prepare_readings(readings_df, periods)
-    stepped = readings.with_steps(prepared, readings.STEP_PAIRS[:2])
-    judged = rules.judge(rules.attach_limits(stepped, rules.current_rules(alert_rules)))
-    return judged.filter(F.col("level") != "GREEN").select("seq", "site_id", "level", "violations")

@@ -156,6 +156,7 @@ DAILY_CHANGES_SQL = _with(PREPARED_CTE, DAILY_CTE, DAY_FEATURES_CTE) + (
     " SELECT site_id, date, inj_whp_change, inj_flow_change FROM dayf")
 SITE_DAY_LABELS_SQL = _with(PREPARED_CTE, ",", CURRENT_EVENTS_CTE, DAILY_CTE, DAY_FEATURES_CTE,
                             labelled_days_cte(0.5)) + " SELECT * FROM labelled"
+STREAMED_SITE_DAY_LABELS_SQL = f"SELECT site_id, date, inj_whp_max, pressure_diff, flow_imbalance, has_event FROM ({SITE_DAY_LABELS_SQL})"
 LABEL_DAYS_SQL = _with(PREPARED_CTE, ",", CURRENT_EVENTS_CTE, DAILY_CTE, DAY_FEATURES_CTE,
                        labelled_days_cte(0.5)) + " SELECT site_id, date, has_event FROM labelled"
 SIGNIFICANT_EVENTS_SQL = _with(CURRENT_EVENTS_CTE, ",", training_events_cte(0.5)) + " SELECT * FROM training_events"

@@ -17,6 +17,22 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` was written to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names directly under ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Finished snapshot numbers under ``path``, ascending."""
     fs, hpath, jvm = _fs(spark, path)

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("telemetry", "seismic_events", "shutdowns", "alert_rules", "upload_lines",
-          "warning_requests", "holdout_scores")
+          "warning_requests", "holdout_scores", "live_scores")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

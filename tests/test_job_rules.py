@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from tremorwatch.operators import alerts, evaluation, labels, profiles
+from tremorwatch.operators import alerts, evaluation, labels, profiles, readings
 from tremorwatch.plans import jobs, models
 
 NOON = dt.datetime(2021, 3, 5, 12, 0)
@@ -23,9 +23,10 @@ def test_approximate_quantiles_stay_in_band(spark, size):
 def test_markers_count_up_to_the_exact_horizon(spark):
     hours = [0, 48, 49, 200]
     points = spark.createDataFrame([(1, h, NOON + dt.timedelta(hours=h)) for h in hours], "site_id long, h int, t timestamp_ntz")
-    markers = spark.createDataFrame([(1, NOON), (1, NOON - dt.timedelta(minutes=20))], "site_id long, m timestamp_ntz")
-    got = {r.h: r.warned for r in labels.flag_preceded(points, "t", markers, "m", "warned", 48 * 3600).collect()}
-    assert got == {0: True, 48: True, 49: False, 200: False}
+    judged = spark.createDataFrame([(1, NOON, "RED"), (1, NOON - dt.timedelta(minutes=20), "YELLOW"), (1, NOON, "GREEN")], "site_id long, recorded_at timestamp_ntz, level string")
+    warned = labels.first_warnings(judged, points.withColumnsRenamed({"h": "event_id", "t": "occurred_at"}))
+    got = {r.event_id: (r.n_readings, r.n_alerts, r.first_alert_at, r.first_red_at) for r in warned.collect()}
+    assert got == {0: (3, 2, NOON - dt.timedelta(minutes=20), NOON), 48: (2, 1, NOON, NOON), 49: (0, 0, None, None), 200: (0, 0, None, None)}
     events = spark.createDataFrame([(1, NOON + dt.timedelta(hours=248)), (1, NOON + dt.timedelta(hours=248, minutes=5))], "site_id long, m timestamp_ntz")
     got = {r.h: r.near for r in labels.flag_followed(points, "t", events, "m", "near", 48 * 3600).collect()}
     assert got == {0: False, 48: False, 49: False, 200: True}
@@ -55,3 +56,20 @@ def test_warnings_need_a_stored_model(spark, odd):
 def test_held_reading_table_survives_another_ingestion(spark, sf0001):
     held = jobs.ingest_telemetry(spark, sf0001)
     assert jobs.ingest_telemetry(spark, sf0001).count() == held.count() > 0
+
+
+def test_drift_of_two_small_samples(spark):
+    scores = lambda values: spark.createDataFrame([(1, v) for v in values], "run_id long, probability double")
+    groups = spark.createDataFrame([(1,), (2,)], "run_id long")
+    got = {r.run_id: r for r in evaluation.score_drift(scores([0.3, 0.4, None]), scores([0.1, 0.2, 0.3, 0.4, float("nan")]), groups).collect()}
+    assert (got[1].n_recent, got[1].n_train, round(got[1].ks, 12), got[1].drifted) == (2, 4, 0.5, False)
+    assert (got[2].n_recent, got[2].ks, got[2].drifted) == (0, None, None)
+    far = evaluation.score_drift(scores([0.9] * 20), scores([0.1] * 20), groups.limit(1)).first()
+    assert (far.ks, far.drifted) == (1.0, True)
+
+
+def test_recent_readings_reach_back_far_enough(spark):
+    rows = [(site, n, NOON - dt.timedelta(hours=step * n)) for site, step in ((1, 1), (2, 30)) for n in range(60)]
+    made = spark.createDataFrame(rows, "site_id long, seq long, recorded_at timestamp_ntz")
+    kept = {(r.site_id, r.seq) for r in readings.recent_readings(made, 10).collect()}
+    assert {(s, n) for s in (1, 2) for n in range(10)} <= kept and len(kept) < 60

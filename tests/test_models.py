@@ -69,6 +69,22 @@ def test_predict_warnings(window_report, spark, sf001):
             assert r.event_probability is None and r.warning_flag is None
 
 
+def test_walk_forward_knows_only_earlier_labels(spark, sf001):
+    rows = {r.year: r for r in models.walk_forward_validation(spark, sf001).collect()}
+    samples = [(r.date, r.has_event) for r in jobs.window_training_set(spark, sf001).select("date", "has_event").collect()]
+    assert set(rows) - {0} == {date.year for date, _ in samples}
+    for year, r in rows.items():
+        if year:
+            known = [label for date, label in samples if str(date) <= f"{year - 1}-12-29"]
+            held = [label for date, label in samples if date.year == year]
+            assert (r.n_train, r.train_positives, r.n, r.positives) == (len(known), sum(known), len(held), sum(held))
+            assert (r.tp is None) == (sum(known) in (0, len(known)))
+        if r.tp is not None:
+            assert r.tp + r.fn == r.positives and r.tp + r.fp + r.fn + r.tn == r.n
+    scored = [r for year, r in rows.items() if year and r.tp is not None]
+    assert (0 in rows) == bool(scored) and all(rows[0][c] == sum(r[c] for r in scored) for c in ("tp", "fp", "n", "positives") if scored)
+
+
 def test_stratified_folds_balance(spark):
     rows = [(i, i % 7 == 0) for i in range(203)]
     df = spark.createDataFrame(rows, "id long, pos boolean").withColumn("has_event", F.col("pos").cast("int"))

@@ -12,6 +12,7 @@ CASES = [
     ("check_rules", ["seq"]),
     ("rule_violations", ["seq"]),
     ("rule_backtest", ["site_id"]),
+    ("warning_lead_times", ["event_id"]),
     ("pre_event_profile", ["event_id"]),
     ("event_thresholds", ["site_id", "param"]),
     ("daily_thresholds", ["site_id", "param"]),

@@ -17,6 +17,7 @@ CASES = [
     ("positive_score_summary", ["run_id"]),
     ("score_percentile", ["score_id"]),
     ("warning_flag", ["score_id"]),
+    ("site_model_drift", ["run_id", "site_id"]),
 ]
 
 

@@ -8,6 +8,7 @@ Counts come from one grouped aggregate; nothing is collected to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -191,6 +192,38 @@ def score_percentile(scores: DataFrame, keys: Sequence[str], prob: str = "probab
     return out.withColumn("ml_level", ml_level(F.col("percentile"))).drop("n_greater", "n_group")
 
 
+# Critical value of the two-sample distance at the 5 percent level.
+DRIFT_LEVEL = 1.358
+
+
+def latest_scores(live: DataFrame, keys: Sequence[str], prob: str = "probability") -> DataFrame:
+    """The score that counts for each of ``keys``: the last one given, of those that are numbers."""
+    scored = live.where(F.col(prob).isNotNull() & ~F.isnan(prob))
+    return scored.groupBy(*keys).agg(F.max_by(prob, F.struct("scored_at", "live_id")).alias(prob))
+
+
+def score_drift(recent: DataFrame, training: DataFrame, groups: DataFrame, prob: str = "probability") -> DataFrame:
+    """How far the distributions of recent and training scores lie apart, for every row of ``groups`` (its columns are the keys).
+
+    ``ks`` is the largest difference between the shares of scores up to any value, ``drifted`` whether that is more than
+    chance explains. Both are NULL where a side has no scores. Ranks come from counts per range of values, so no
+    group is sorted in one task.
+    """
+    keys = groups.columns
+    sides = {"recent": recent, "train": training}
+    usable = {side: df.where(F.col(prob).isNotNull() & ~F.isnan(prob)).select(*keys, prob) for side, df in sides.items()}
+    both = reduce(DataFrame.unionByName, [df.withColumns({s: F.lit(int(s == side)) for s in sides}) for side, df in usable.items()])
+    shares = []
+    for side in sides:
+        ranks = count_greater(both, keys, prob, weight=side)
+        shares.append(ranks.select(*keys, prob, F.try_divide("n_greater", "n_group").alias(f"above_{side}")))
+    distance = shares[0].join(shares[1], [*keys, prob]).groupBy(*keys).agg(F.max(F.abs(F.col("above_recent") - F.col("above_train"))).alias("ks"))
+    counted = both.groupBy(*keys).agg(*[F.sum(s).alias(f"n_{s}") for s in sides], *[F.avg(F.when(F.col(s) == 1, F.col(prob))).alias(f"mean_{s}") for s in sides])
+    out = groups.join(counted, keys, "left").join(distance, keys, "left").fillna(0, ["n_recent", "n_train"])
+    limit = DRIFT_LEVEL * F.sqrt((F.col("n_recent") + F.col("n_train")) / (F.col("n_recent") * F.col("n_train")))
+    return out.select(*keys, "n_recent", "n_train", "mean_recent", "mean_train", "ks", F.when(F.col("ks").isNotNull(), F.col("ks") > limit).alias("drifted"))
+
+
 # Grid of the quantile sketch behind the approximate percentile.
 SKETCH_STEP = 0.005
 SKETCH_ACCURACY = 10000

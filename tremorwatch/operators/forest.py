@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -76,14 +76,25 @@ def cross_validate(samples: DataFrame, preset: ForestPreset, n_features: int, ke
     own training folds only. The folds are fitted side by side.
     """
     folded = sampling.stratified_folds(samples, keys, label, preset.folds, preset.seed).checkpoint()
+    splits = [(F.col("fold") != fold, F.col("fold") == fold) for fold in range(1, preset.folds + 1)]
+    return score_splits(folded, splits, preset, n_features, [*keys, "fold"], label, features)
+
+
+def score_splits(samples: DataFrame, splits: Sequence[tuple[Column, Column]], preset: ForestPreset, n_features: int, keys: Sequence[str],
+                 label: str, features: str = "features") -> DataFrame:
+    """``keys, label, probability`` of the samples that each split holds out, from a forest fitted on those that it trains on.
+
+    A split is two conditions: what to train on and what to score. The forests are fitted side by side.
+    """
 
     @inheritable_thread_target(samples.sparkSession)
-    def held_out(fold: int) -> DataFrame:
-        model, means, stds, _ = fit(folded.filter(F.col("fold") != fold), preset, n_features, label, features)
-        return score(model, folded.filter(F.col("fold") == fold), means, stds, features).select(*keys, label, "fold", "probability")
+    def held_out(split: tuple[Column, Column]) -> DataFrame:
+        model, means, stds, _ = fit(samples.filter(split[0]), preset, n_features, label, features)
+        return score(model, samples.filter(split[1]), means, stds, features).select(*keys, label, "probability")
 
     with ThreadPoolExecutor(preset.folds) as pool:
-        return reduce(DataFrame.unionByName, pool.map(held_out, range(1, preset.folds + 1)))
+        empty = samples.select(*keys, label, F.lit(0.0).alias("probability")).limit(0)
+        return reduce(DataFrame.unionByName, pool.map(held_out, splits), empty)
 
 
 def importances(model: RandomForestClassificationModel, names: Sequence[str], spark) -> DataFrame:

@@ -87,27 +87,27 @@ def flag_followed(points: DataFrame, time_col: str, markers: DataFrame, marker_c
     return res.drop("_b", "_in_max", "_next")
 
 
-def flag_preceded(points: DataFrame, time_col: str, markers: DataFrame, marker_col: str, out: str,
-                  horizon_seconds: int, keys: Sequence[str] = ("site_id",),
-                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Add boolean ``out``: some marker of the same keys lies in ``[t - horizon, t]``."""
-    reach = -(-horizon_seconds // bucket_seconds)
-    held = _marked_buckets(markers, marker_col, keys, bucket_seconds)
-    inside = held.select(*keys, "_b", F.col("_first").alias("_in_min"))
-    behind = (
-        _explode_buckets(held, "_last", 1, 1 + reach, bucket_seconds)
-        .groupBy(*keys, "_b").agg(F.max("_last").alias("_prev"))
-    )
-    table = inside.join(behind, [*keys, "_b"], "full")
-    t = F.col(time_col)
-    first_ok = F.col("_in_min") <= t
-    second_ok = F.col("_prev") >= t - F.make_dt_interval(secs=F.lit(horizon_seconds))
-    res = (
-        points.withColumn("_b", time_bucket(time_col, bucket_seconds))
-        .join(table, [*keys, "_b"], "left")
-        .withColumn(out, F.coalesce(first_ok, F.lit(False)) | F.coalesce(second_ok, F.lit(False)))
-    )
-    return res.drop("_b", "_in_min", "_prev")
+def first_warnings(judged: DataFrame, events: DataFrame, hours: int = EVENT_HORIZON_HOURS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """For every event, the alerts of its site in ``[occurred_at - hours, occurred_at]``.
+
+    ``judged`` has ``site_id, recorded_at, level``. Returns ``event_id, site_id, occurred_at, n_readings, n_alerts,
+    first_alert_at, first_red_at``. Readings are summed up per site and bucket of time, and only events are copied into
+    the buckets before them. Single readings meet an event only in its first and last bucket, which it covers in part.
+    """
+    start = F.col("occurred_at") - F.make_dt_interval(hours=F.lit(hours))
+    events = events.select("event_id", "site_id", "occurred_at")
+    spans = events.withColumns({"_from": start, "_first": time_bucket(start, bucket_seconds), "_last": time_bucket("occurred_at", bucket_seconds)})
+    alert = F.col("level").isin("RED", "YELLOW")
+    readings = judged.select("site_id", time_bucket("recorded_at", bucket_seconds).alias("_b"), "recorded_at", F.lit(1).alias("n_readings"), alert.cast("int").alias("n_alerts"),
+                             F.when(alert, F.col("recorded_at")).alias("first_alert_at"), F.when(F.col("level") == "RED", F.col("recorded_at")).alias("first_red_at"))
+    sums = [*[F.sum(c).alias(c) for c in ("n_readings", "n_alerts")], *[F.min(c).alias(c) for c in ("first_alert_at", "first_red_at")]]
+    names = ["n_readings", "n_alerts", "first_alert_at", "first_red_at"]
+    inner = spans.where("_last - _first > 1").withColumn("_b", F.explode(F.sequence(F.col("_first") + 1, F.col("_last") - 1)))
+    edges = spans.withColumn("_b", F.explode(F.array_distinct(F.array("_first", "_last"))))
+    whole = inner.join(readings.groupBy("site_id", "_b").agg(*sums), ["site_id", "_b"]).select("event_id", *names)
+    partly = edges.join(readings, ["site_id", "_b"]).where(F.col("recorded_at").between(F.col("_from"), F.col("occurred_at"))).select("event_id", *names)
+    found = whole.unionByName(partly).groupBy("event_id").agg(*sums)
+    return events.join(found, "event_id", "left").fillna(0, ["n_readings", "n_alerts"])
 
 
 def label_readings(prepared: DataFrame, events: DataFrame, hours: int = EVENT_HORIZON_HOURS) -> DataFrame:

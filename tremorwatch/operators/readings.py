@@ -8,7 +8,7 @@ every reading feature is computed over prepared readings in each site's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorwatch.config import MEASUREMENTS, READING_FEATURES, READING_HORIZONS
@@ -130,6 +130,22 @@ def reading_features(prepared: DataFrame, zero_fill: bool = True) -> DataFrame:
     return out.select("seq", "site_id", "recorded_at", *feats)
 
 
+def recent_readings(rows: DataFrame, count: int) -> DataFrame:
+    """The newest days of each site that hold its last ``count`` readings.
+
+    Readings per site and day are counted first, from two columns. The other columns are then read from the
+    first day that any site needs, and a stored reading table skips the files before it.
+    """
+    days = rows.groupBy("site_id", F.to_date("recorded_at").alias("date")).agg(F.count("*").alias("n"))
+    later = Window.partitionBy("site_id").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = days.withColumn("_later", F.coalesce(F.sum("n").over(later), F.lit(0))).where(F.col("_later") < count)
+    starts = needed.groupBy("site_id").agg(F.min("date").cast("timestamp_ntz").alias("_from"))
+    first = starts.agg(F.min("_from").cast("string")).first()[0]
+    if first is None:
+        return rows.limit(0)
+    return rows.where(F.col("recorded_at") >= F.lit(first).cast("timestamp_ntz")).join(starts, "site_id").where("recorded_at >= _from").drop("_from")
+
+
 LATEST_COLUMNS = ("inj_whp", "inj_flow", "prod_whp", "prod_flow")
 
 
@@ -141,6 +157,7 @@ def latest_reading(rows: DataFrame) -> DataFrame:
     aggregated partially on the map side, so a busy site is never gathered
     in one task.
     """
+    rows = recent_readings(rows, 2)
     row = F.struct("recorded_at", "seq", *LATEST_COLUMNS)
     last = rows.groupBy("site_id").agg(F.max(row).alias("_l"))
     marks = last.select("site_id", F.col("_l.recorded_at").alias("_lt"), F.col("_l.seq").alias("_ls"))
@@ -164,9 +181,10 @@ def latest_features(rows: DataFrame) -> DataFrame:
     readings as they are: no gap filling and no shutdown removal.
 
     Only the last ``LONGEST_HORIZON`` rows of a site can reach its last
-    reading's windows, so everything older is dropped before the row windows.
+    reading's windows, so older days are dropped before rows are numbered, and
+    older rows before the row windows.
     """
-    indexed = series.series_pass(rows.select(*PREPARED_COLUMNS), index_col="row_index")
+    indexed = series.series_pass(recent_readings(rows.select(*PREPARED_COLUMNS), LONGEST_HORIZON), index_col="row_index")
     last = indexed.groupBy("site_id").agg(F.max("row_index").alias("_last"))
     tail = indexed.join(last, "site_id").filter(
         F.col("row_index") > F.col("_last") - LONGEST_HORIZON

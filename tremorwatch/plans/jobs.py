@@ -254,6 +254,14 @@ def warning_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def site_model_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites where a deployed model's scores no longer follow the distribution of its training scores."""
+    ws, keys = Workspace(spark, base_dir), ["run_id", "site_id"]
+    live = ws.table("live_scores")
+    recent = evaluation.latest_scores(live, [*keys, "sample_date"])
+    return evaluation.score_drift(recent, ws.table("holdout_scores"), live.select(*keys).distinct())
+
+
 # ------------------------------------------------------------- reports
 
 def monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -365,10 +373,8 @@ def rule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("level") == "RED").alias("red_alerts"),
         F.count_if(alerting & F.col("near_event")).alias("alerts_hit"),
     )
-    alerts = judged.filter(alerting).select("site_id", "recorded_at")
-    warned = labels.flag_preceded(events, "occurred_at", alerts, "recorded_at", "_warned", EVENT_HORIZON_HOURS * 3600)
-    ev_counts = warned.groupBy("site_id").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(F.col("_warned")).alias("events_warned")
+    ev_counts = labels.first_warnings(judged, events).groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("n_alerts") > 0).alias("events_warned")
     )
     out = per_site.join(ev_counts, "site_id", "left").select(
         "site_id", "n_readings", "alerts", "red_alerts", "alerts_hit",
@@ -382,6 +388,15 @@ def rule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def warning_lead_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many hours before each significant event the alert rules first warned, at any level and at RED."""
+    ws = Workspace(spark, base_dir)
+    found = labels.first_warnings(_judged(ws).select("site_id", "recorded_at", "level"), ws.training_events())
+    ahead = {f"{name}lead_hours": F.timestamp_diff("MICROSECOND", F.col(f"first_{at}_at"), F.col("occurred_at")) / F.lit(3.6e9)
+             for name, at in (("", "alert"), ("red_", "red"))}
+    return found.withColumns(ahead)
+
+
 # ------------------------------------------------------ profiles and limits
 
 def _profile(ws: Workspace) -> DataFrame:

@@ -394,6 +394,28 @@ SELECT s.*, coalesce(ev.events, 0) AS events, coalesce(ev.events_warned, 0) AS e
   CASE WHEN coalesce(ev.events, 0) = 0 THEN NULL ELSE ev.events_warned / ev.events END AS recall
 FROM s LEFT JOIN ev USING (site_id)"""
 
+WARNING_LEAD_TIMES_SQL = _with(PREPARED_CTE, ",", CURRENT_EVENTS_CTE, ",", training_events_cte(0.5), _RULES_CTE) + """,
+m AS (SELECT e.event_id, e.site_id, e.occurred_at, count(lv.seq) AS n_readings, count(*) FILTER (WHERE level IN ('RED', 'YELLOW')) AS n_alerts,
+  min(lv.recorded_at) FILTER (WHERE level IN ('RED', 'YELLOW')) AS first_alert_at, min(lv.recorded_at) FILTER (WHERE level = 'RED') AS first_red_at
+  FROM training_events e LEFT JOIN lv ON lv.site_id = e.site_id AND lv.recorded_at BETWEEN e.occurred_at - INTERVAL 48 HOUR AND e.occurred_at
+  GROUP BY e.event_id, e.site_id, e.occurred_at)
+SELECT *, (epoch_us(occurred_at) - epoch_us(first_alert_at)) / 3.6e9 AS lead_hours, (epoch_us(occurred_at) - epoch_us(first_red_at)) / 3.6e9 AS red_lead_hours FROM m"""
+
+SITE_MODEL_DRIFT_SQL = """
+WITH recent AS (SELECT run_id, site_id, arg_max(probability, (scored_at, live_id)) AS p FROM live_scores
+  WHERE probability IS NOT NULL AND NOT isnan(probability) GROUP BY run_id, site_id, sample_date),
+train AS (SELECT run_id, site_id, probability AS p FROM holdout_scores WHERE probability IS NOT NULL AND NOT isnan(probability)),
+g AS (SELECT DISTINCT run_id, site_id FROM live_scores),
+r AS (SELECT run_id, site_id, count(*) AS n_recent, avg(p) AS mean_recent FROM recent GROUP BY ALL),
+t AS (SELECT run_id, site_id, count(*) AS n_train, avg(p) AS mean_train FROM train GROUP BY ALL),
+x AS (SELECT * FROM recent UNION SELECT * FROM train),
+d AS (SELECT x.run_id, x.site_id, max(abs((SELECT count(*) FROM recent a WHERE a.run_id = x.run_id AND a.site_id = x.site_id AND a.p <= x.p) / n_recent
+  - (SELECT count(*) FROM train b WHERE b.run_id = x.run_id AND b.site_id = x.site_id AND b.p <= x.p) / n_train)) AS ks
+  FROM x JOIN r USING (run_id, site_id) JOIN t USING (run_id, site_id) GROUP BY ALL)
+SELECT run_id, site_id, coalesce(n_recent, 0) AS n_recent, coalesce(n_train, 0) AS n_train, mean_recent, mean_train, ks,
+  ks > 1.358 * sqrt((n_recent + n_train) / (n_recent * n_train)) AS drifted
+FROM g LEFT JOIN r USING (run_id, site_id) LEFT JOIN t USING (run_id, site_id) LEFT JOIN d USING (run_id, site_id)"""
+
 _PROFILE_CTE = """,
 st AS (SELECT *, lag(recorded_at) OVER w AS prev_t, abs(inj_whp - lag(inj_whp) OVER w) AS dw,
   abs(inj_flow - lag(inj_flow) OVER w) AS df FROM prepared WINDOW w AS (PARTITION BY site_id ORDER BY recorded_at, seq)),

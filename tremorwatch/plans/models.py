@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tremorwatch.config import (
     DAILY_FEATURES,
     DAILY_PRESET,
+    LABEL_DAYS_BEFORE,
     READING_FEATURES,
     READING_PRESET,
     THRESHOLD_GRID,
@@ -91,6 +92,29 @@ def train_daily_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.materialise(report, ws.output_path("reports", "daily_cv"))
 
 
+def walk_forward_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The window model as it would have run live: each year's samples are scored by a forest that knows only
+    labels complete before the year began. Year 0 pools the scored years."""
+    samples = jobs.window_training_set(spark, base_dir)
+    days = {r.date: (r.n, r.positives) for r in samples.groupBy("date").agg(F.count("*").alias("n"), F.sum("has_event").alias("positives")).collect()}  # bounded by the calendar
+    total = lambda chosen: tuple(map(sum, zip((0, 0), *chosen)))
+    years, splits = [], []
+    for year in sorted({date.year for date in days}):
+        cut = dt.date(year, 1, 1) - dt.timedelta(days=LABEL_DAYS_BEFORE)
+        known, held = total(n for date, n in days.items() if date < cut), total(n for date, n in days.items() if date.year == year)
+        years.append((year, *known, *held))
+        if 0 < known[1] < known[0]:
+            splits.append((F.col("date") < F.lit(cut), F.year("date") == year))
+    counts = ["tp", "fp", "fn", "tn"]
+    scored = forest.score_splits(samples.checkpoint(), splits, WINDOW_PRESET, len(WINDOW_FEATURE_NAMES), ["date"], "has_event")
+    by_year = evaluation.confusion_counts(scored.withColumn("year", F.year("date")), ["year"], "has_event", threshold=WINDOW_PRESET.cutoff).checkpoint()
+    pooled = by_year.groupBy(F.lit(0).alias("year")).agg(*[F.sum(c).alias(c) for c in counts])
+    metrics = evaluation.with_metrics(by_year.unionByName(pooled)).select("year", F.col("n").alias("_n"), F.col("positives").alias("_positives"), *counts, "precision", "recall", "f1")
+    sizes = spark.createDataFrame(years, "year int, n_train long, train_positives long, n long, positives long")
+    return sizes.join(metrics, "year", "full").select("year", "n_train", "train_positives", F.coalesce("n", "_n").alias("n"), F.coalesce("positives", "_positives").alias("positives"),
+                                                      *counts, "precision", "recall", "f1")
+
+
 def ensure_window_bundle(spark: SparkSession, base_dir: str) -> str:
     path = window_bundle_path(spark, base_dir)
     if not bundles.exists(spark, path):
@@ -200,7 +224,8 @@ def train_reading_model(spark: SparkSession, base_dir: str) -> DataFrame:
     train = split.filter(F.col("split") == "train").withColumn("label", F.col("near_event").cast("int"))
     test = split.filter(F.col("split") == "test").withColumn("label", F.col("near_event").cast("int"))
     model, means, stds, _ = forest.fit(train, READING_PRESET, len(READING_FEATURES), "label")
-    test_scores = forest.score(model, test, means, stds).withColumn("_all", F.lit(1))
+    test_scores = forest.score(model, test, means, stds).select("seq", "site_id", "label", "probability", F.lit(1).alias("_all"))
+    test_scores = jobs.materialise(test_scores, ws.output_path("tables", "reading_test_scores"))
     sweep = evaluation.threshold_sweep(test_scores, ["_all"], "label", grid=THRESHOLD_GRID)
     best = evaluation.best_threshold(sweep, ["_all"]).first()
     cutoff = float(best["threshold"])
@@ -247,7 +272,7 @@ def hybrid_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     ws = Workspace(spark, base_dir)
     b = bundles.load(spark, ensure_reading_bundle(spark, base_dir), ("training_scores", "thresholds"))
     stored = b.tables["training_scores"]
-    if stored.agg(F.countDistinct("probability").alias("k")).first()["k"] < 2:
+    if stored.agg(F.max("probability") == F.min("probability")).first()[0] is not False:
         raise ValueError("stored training scores are constant; model percentiles would be meaningless")
     latest = readings.latest_reading(ws.readings)
     feats = readings.latest_features(ws.readings)

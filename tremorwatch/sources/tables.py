@@ -97,6 +97,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("probability", T.DoubleType()),
         ]
     ),
+    "live_scores": T.StructType(
+        [
+            T.StructField("live_id", T.LongType()),
+            T.StructField("run_id", T.LongType()),
+            T.StructField("site_id", T.LongType()),
+            T.StructField("sample_date", T.DateType()),
+            T.StructField("scored_at", _TS),
+            T.StructField("probability", T.DoubleType()),
+        ]
+    ),
 }
 
 

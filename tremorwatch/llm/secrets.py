@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorwatch.llm.rows import row_key
@@ -27,41 +27,38 @@ BASE_KINDS = (
     Kind("hex", r"[0-9a-f]{32,}"),
 )
 
-# Kinds that are reported only where the value belongs to few owners: documentation is full of samples.
-OWNED_KINDS = (
+# Tokens of hosted services and logins within addresses.
+SERVICE_KINDS = (
     Kind("hosted", r"(?:gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})"),
     Kind("login", r"://[A-Za-z0-9_.-]+:[^\s:/@]{8,}@", 0, 1),
 )
 
-SPAN = "struct<start:int,order:int,end:int,kind:string,secret:string>"
+KINDS = BASE_KINDS + SERVICE_KINDS
 
 
-def _spans(text: Column, kind: Kind, order: int) -> Column:
-    """All non-overlapping matches, leftmost first, with code-point offsets.
-
-    The text is the gaps between matches and the matches in turn, so running lengths give offsets.
-    """
-    pieces = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hit"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-
-    def step(done: Column, piece: Column) -> Column:
-        begin = done["at"] + F.length(piece["gap"])
-        end = begin + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        secret = F.regexp_extract(piece["hit"], kind.pattern, kind.group) if kind.group else piece["hit"]
-        span = F.struct(begin.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind.name).alias("kind"), secret.alias("secret"))
-        keep = piece["hit"].isNotNull() & (F.length(secret) >= kind.least)
-        return F.struct(end.alias("at"), F.when(keep, F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
-
-    found = F.aggregate(pieces, start, step, lambda done: done["found"])
-    return F.when(text.rlike(kind.pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+def _pieces(text: Column, kind: Kind, order: int) -> Column:
+    """The text as gaps and matches in turn: for each match, leftmost first, the length of the gap before it and the match."""
+    gaps = F.transform(F.split(text, kind.pattern, -1), F.length)
+    pieces = F.zip_with(gaps, F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
+                        lambda gap, hit: F.struct(F.lit(order).alias("order"), gap.alias("gap"), hit.alias("hit")))
+    return F.when(text.rlike(kind.pattern), F.filter(pieces, lambda p: p["hit"].isNotNull())).otherwise(F.array().cast("array<struct<order:int,gap:int,hit:string>>"))
 
 
 def find_candidates(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
-    """One row per candidate secret: ``key, owner, repository, start, order, end, kind, secret``."""
+    """One row per candidate secret: ``key, owner, repository, start, order, end, kind, secret``.
+
+    Offsets are code points. Matches become rows, and running sums over a document's rows place them, so the
+    work grows in proportion to the matches.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    spans = F.concat(*[_spans(text, kind, i) for i, kind in enumerate(BASE_KINDS + OWNED_KINDS)])
-    return docs.select(row_key().alias("key"), F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"),
-                       F.explode_outer(spans).alias("span")).where("span is not null").select("key", "owner", "repository", "span.*")
+    named = docs.select(row_key().alias("key"), F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"), text.alias("text"))
+    rows = named.select("key", "owner", "repository", F.posexplode(F.concat(*[_pieces(F.col("text"), kind, i) for i, kind in enumerate(KINDS)])).alias("place", "piece"))
+    rows = rows.select("key", "owner", "repository", "place", "piece.*").repartition("key").dropDuplicates(["key", "owner", "place"])
+    end = F.sum(F.col("gap") + F.length("hit")).over(Window.partitionBy("key", "owner", "order").orderBy("place")).cast("int")
+    chosen = lambda value: F.coalesce(*[F.when(F.col("order") == i, value(kind)) for i, kind in enumerate(KINDS)])
+    found = rows.select("key", "owner", "repository", (end - F.length("hit")).alias("start"), "order", end.alias("end"), chosen(lambda k: F.lit(k.name)).alias("kind"),
+                        chosen(lambda k: F.regexp_extract("hit", k.pattern, k.group) if k.group else F.col("hit")).alias("secret"))
+    return found.where(F.length("secret") >= chosen(lambda k: F.lit(k.least)))
 
 
 def judge(candidates: DataFrame, copied_owners: int = 3) -> DataFrame:
@@ -83,14 +80,13 @@ def scan_secrets(docs: DataFrame, copied_owners: int = 3) -> DataFrame:
     """Secrets of every document: ``doc_id, found, n_live, n_copied``.
 
     ``docs`` has ``doc_id, text, source``; the source is the owner and the document the repository.
-    ``found`` is an array of spans (start, order, end, kind, secret) by start, then kind; it is
-    empty for null and empty texts. Base kinds are always in it, the others only where the value is
-    not widely copied. Copies of a row get equal results.
+    ``found`` is an array of spans (start, order, end, kind, secret, copied) by start, then kind; it is
+    empty for null and empty texts. Widely copied values are in it too, and counted apart.
+    Copies of a row get equal results.
     """
     judged = judge(find_candidates(docs).checkpoint(), copied_owners)
-    reported = judged.where(F.col("kind").isin([k.name for k in BASE_KINDS]) | ~F.col("copied"))
     span = F.struct("start", "order", "end", "kind", "secret", "copied")
-    by_row = reported.groupBy("key").agg(F.array_sort(F.collect_set(span)).alias("found"))
+    by_row = judged.groupBy("key").agg(F.array_sort(F.collect_set(span)).alias("found"))
     found = F.coalesce("found", F.array().cast("array<struct<start:int,order:int,end:int,kind:string,secret:string,copied:boolean>>"))
     copied = F.size(F.filter("found", lambda s: s["copied"]))
     return docs.select("doc_id", row_key().alias("key")).join(by_row, "key", "left").withColumn("found", found) \
@@ -107,18 +103,28 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _masked(text: Column, cuts: Column, end: Column, mask: str) -> Column:
+    """``text`` with each cut (from, to) kept up to ``to`` and then masked, and all after ``end`` kept.
+
+    Characters of equal width are cut in bytes, which takes no search for each place.
+    """
+    piece = lambda wide, start, size: F.decode(F.substring(wide, start * 4 + 1, size * 4), "UTF-32")
+    return F.transform(F.array(F.encode(text, "UTF-32")), lambda wide: F.concat(
+        F.array_join(F.transform(cuts, lambda c: F.concat(piece(wide, c["from"], c["to"] - c["from"]), F.lit(mask))), ""),
+        piece(wide, end, F.length(text))))[0]
+
+
 def mask_live_secrets(docs: DataFrame, mask: str = "<secret>", copied_owners: int = 3) -> DataFrame:
-    """``docs`` with every live-looking secret in ``text`` replaced by ``mask``; ``n_chars`` (if there) follows.
+    """``docs`` with every live-looking secret in ``text`` replaced by ``mask`` where it was found; ``n_chars`` (if there) follows.
 
-    Widely copied samples stay. Only documents that hold a live-looking secret are shuffled.
+    Widely copied samples stay, and so does the same word elsewhere. Only documents that hold a match are shuffled.
     """
-    judged = judge(find_candidates(docs).checkpoint(), copied_owners)
-    live = judged.where(~F.col("copied")).groupBy("key").agg(F.collect_set("secret").alias("_secrets")).withColumnRenamed("key", "_key").checkpoint()
-    suspect = reduce(lambda a, b: a | b, [F.coalesce(F.col("text"), F.lit("")).rlike(k.pattern) for k in BASE_KINDS + OWNED_KINDS])
-    held = docs.where(suspect).join(live, row_key() == F.col("_key"), "left")
-    longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mask)))
-    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)
+    live = judge(find_candidates(docs).checkpoint(), copied_owners).where(~F.col("copied")).select("key", (F.col("end") - F.length("secret")).alias("start"), "end").distinct()
+    before = F.coalesce(F.max("end").over(Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    cut = F.when(F.col("start") >= F.col("before"), F.struct(F.col("before").alias("from"), F.col("start").alias("to")))  # a secret within another one is gone with it
+    cuts = live.withColumn("before", before).groupBy(F.col("key").alias("_key")).agg(F.array_sort(F.collect_list(cut)).alias("_cuts"), F.max("end").alias("_end"))
+    suspect = reduce(lambda a, b: a | b, [F.coalesce(F.col("text"), F.lit("")).rlike(k.pattern) for k in KINDS])
+    held = docs.where(suspect).join(cuts, row_key() == F.col("_key"), "left")
+    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(_masked(F.col("text"), F.col("_cuts"), F.col("_end"), mask))
     columns = [F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
-    changed = held.withColumn("text", text).select(*columns)
-    return docs.where(~suspect).unionByName(changed)
+    return docs.where(~suspect).unionByName(held.withColumn("text", text).select(*columns))

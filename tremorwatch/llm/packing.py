@@ -18,8 +18,7 @@ from tremorwatch.llm.rows import row_key
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 GROUP_BITS = 10
-# Share of sequences by which a plan may exceed the proven least number before it is improved.
-NEAR = 0.001
+STEP = 0.5  # share of the scarcest length that a round covers
 
 
 def load_encoding(folder: str):
@@ -31,6 +30,23 @@ def load_encoding(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+class Encoder:
+    """Token ids of whole texts. Its fast form gives up on some very long runs of white space; those texts take the slower one."""
+
+    def __init__(self, folder: str):
+        self.folder, self.fast, self.slow = folder, load_encoding(folder), None
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if self.slow is None:
+                from tokenizers import Tokenizer
+
+                self.slow = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
     """Pieces of each document's token ids: ``doc_id, key, piece, start, length, ids_crc32`` (and ``ids``).
 
@@ -40,11 +56,11 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 1024, end_id
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_dir)
+        encoder = Encoder(tokenizer_dir)
         for batch in batches:
             rows, owner = [], []
             for at, text in enumerate(batch.column(2)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoder.ids(text.as_py() or ""), end_id).astype("<u4")
                 first = (len(ids) - 1) % length + 1
                 bounds = [0, *range(first, len(ids) + 1, length)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
@@ -80,6 +96,24 @@ def _dearest(prices: np.ndarray) -> np.ndarray:
     return pattern
 
 
+def _weighted_patterns(counts: np.ndarray, rounds: int) -> np.ndarray:
+    """Sequence patterns, free room allowed, that together hold ``counts`` in few sequences.
+
+    Multiplicative weights on the covering program: each round takes the pattern worth most at the current
+    prices, for a share ``STEP`` of its scarcest length, and lowers the price of a length exponentially with the
+    share of it that was covered. Prices start in proportion to length.
+    """
+    lengths = np.flatnonzero(counts)
+    prices, found = np.zeros(len(counts)), []
+    prices[lengths] = lengths / len(counts)
+    for _ in range(rounds):
+        pattern = _dearest(prices)
+        held = pattern > 0
+        prices[held] *= np.exp(-STEP * (counts[held] / pattern[held]).min() * pattern[held] / counts[held])
+        found.append(pattern)
+    return np.unique(found, axis=0)
+
+
 def _first_patterns(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One pattern per length, and its fractional times: best-fit, each pattern used until it uses up a length."""
     capacity, left = len(counts) - 1, counts.astype(float)
@@ -99,33 +133,32 @@ def _first_patterns(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _solve_program(counts: np.ndarray, rounds: int) -> list[tuple[float, np.ndarray]]:
-    """Fractional times of sequence patterns, free room allowed, that hold ``counts`` in the fewest sequences.
+    """Fractional times of sequence patterns that hold ``counts`` in the fewest sequences.
 
-    The simplex method with generated columns: each round brings in the pattern worth most at the
-    current prices. It ends when the total is within ``NEAR`` of the lower bound that the prices prove.
+    Multiplicative weights find the patterns. How often to use each is then settled exactly among them and one best-fit
+    pattern per length, by exchanging patterns as long as that saves sequences, at most twice ``rounds`` times.
     """
-    lengths, bound = np.flatnonzero(counts), counts @ np.arange(len(counts)) / (len(counts) - 1)
+    lengths = np.flatnonzero(counts)
+    if not len(lengths):
+        return []
+    offered = _weighted_patterns(counts, rounds)
     patterns, times = _first_patterns(counts)
     inverse = np.linalg.inv(patterns[:, lengths].T)
-    prices = inverse.sum(0)
-    for _ in range(rounds):
-        offered = np.zeros(len(counts))
-        offered[lengths] = np.where(prices > 1e-12, prices, 0)
-        pattern = _dearest(offered)
-        worth = offered @ pattern
-        bound = max(bound, offered @ counts / worth)
-        if worth <= 1 + 1e-9 or times.sum() <= bound * (1 + NEAR):
+    for _ in range(rounds * 2):
+        prices = inverse.sum(0)
+        worth = offered[:, lengths] @ prices
+        best = worth.argmax()
+        if worth[best] <= 1 + 1e-9:
             break
-        change = inverse @ pattern[lengths]
+        change = inverse @ offered[best, lengths]
         ratios = np.divide(times, change, out=np.full(len(times), np.inf), where=change > 1e-9)
         out = ratios.argmin()
         amount = ratios[out]
         times = np.maximum(times - amount * change, 0)
-        times[out], patterns[out] = amount, pattern
+        times[out], patterns[out] = amount, offered[best]
         row = inverse[out] / change[out]
         inverse -= np.outer(change, row)
         inverse[out] = row
-        prices = prices + (1 - worth) * row
     return list(zip(times, patterns))
 
 
@@ -146,28 +179,23 @@ def _best_fit(left: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return plan
 
 
-def plan_sequences(histogram: np.ndarray, rounds: int = 5000) -> list[tuple[int, np.ndarray]]:
+def plan_sequences(histogram: np.ndarray, rounds: int = 400) -> list[tuple[int, np.ndarray]]:
     """How to fill sequences: (times, count of each piece length) whose sum is ``histogram``.
 
-    ``histogram[k]`` counts pieces of length k, and its last index is the capacity. Where best-fit
-    alone leaves more than ``NEAR`` of the room free, the linear program over patterns is solved and
-    rounded down, the pieces that leaves are placed best-fit, and the shorter plan is taken. The
-    work depends on the capacity, not on the number of pieces.
+    ``histogram[k]`` counts pieces of length k, and its last index is the capacity. The linear program over
+    patterns is solved and rounded down, and the pieces that leaves are placed best-fit. Should best-fit alone take fewer
+    sequences, its plan is used. The work depends on the capacity, not on the number of pieces.
     """
     capacity, left = len(histogram) - 1, histogram.astype(np.int64)
     full = [(int(left[capacity]), np.eye(1, capacity + 1, capacity, dtype=np.int64)[0])] if left[capacity] else []
     left[capacity] = 0
-    simple = _best_fit(left)
-    fewest = -(-int(left @ np.arange(capacity + 1)) // capacity)
-    if sum(times for times, _ in simple) <= fewest * (1 + NEAR):
-        return full + simple
-    plan = []
+    simple, plan = _best_fit(left), []
     for amount, pattern in _solve_program(left, rounds):
         held = pattern > 0
         if times := min(int(amount + 1e-6), int((left[held] // pattern[held]).min())):
             plan.append((times, pattern))
             left -= times * pattern
-    return full + min(simple, plan + _best_fit(left), key=lambda p: sum(times for times, _ in p))
+    return full + min(plan + _best_fit(left), simple, key=lambda p: sum(times for times, _ in p))
 
 
 def _slots(plan: list[tuple[int, np.ndarray]]) -> list[tuple[int, int, int, int, int, int]]:

@@ -17,11 +17,16 @@ BLOCK_WORDS = 128
 
 
 class Template(NamedTuple):
-    """Words that mark a license. A ``phrase`` must stand word for word; a notice may differ a little."""
+    """Words that mark a license. A ``phrase`` must stand word for word; a notice may differ a little.
+
+    A passage is no such notice if it lacks one of the words ``must``, or holds one of ``never``, which tell related licenses apart.
+    """
 
     label: str
     text: str
     phrase: bool = False
+    must: str = ""
+    never: str = ""
 
 
 # Short grants, found word for word.
@@ -39,11 +44,20 @@ NOTICES = (
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
              "that the following conditions are met"),
     Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-             "public license as published by the free software foundation"),
-    Template("gpl", "licensed under the gnu general public license version"),
-    Template("mpl-2", "this source code form is subject to the terms of the mozilla public license"),
-    Template("cc-by-nc", "licensed under a creative commons attribution noncommercial license"),
+             "public license as published by the free software foundation", must="gnu general", never="lesser affero"),
+    Template("gpl", "licensed under the gnu general public license version", must="gnu general", never="lesser affero"),
+    Template("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+             "public license as published by the free software foundation", must="gnu lesser"),
+    Template("lgpl", "licensed under the gnu lesser general public license version", must="gnu lesser"),
+    Template("mpl-2", "this source code form is subject to the terms of the mozilla public license", must="mozilla"),
+    Template("cc-by-nc", "licensed under a creative commons attribution noncommercial license", must="creative commons noncommercial"),
+    Template("cc-by", "licensed under a creative commons attribution license", must="creative commons attribution",
+             never="noncommercial commercial sharealike noderivatives noderivs"),
 )
+# A notice's words lie within this many times its own length.
+SPREAD = 1.5
+# Words around them that may still name another license.
+MARGIN = 4
 
 
 def _words(text: str) -> Column:
@@ -67,8 +81,9 @@ def _prefix_index(spark: SparkSession, templates: Sequence[Template], order: Seq
         words = sorted(set(t.text.split()), key=order.index)
         need = len(words) if t.phrase else math.ceil(threshold * len(words) - 1e-9)
         for at, word in enumerate(words[: len(words) - need + 1]):
-            rows.append((word, at, t.label, words, need, t.text.split() if t.phrase else None))
-    return spark.createDataFrame(rows, "word string, word_at int, label string, words array<string>, need int, phrase array<string>")
+            rows.append((word, at, t.label, words, need, t.text.split() if t.phrase else None, t.must.split(), t.never.split(), math.ceil(SPREAD * len(t.text.split()))))
+    return spark.createDataFrame(rows, "word string, word_at int, label string, words array<string>, need int, phrase array<string>, "
+                                       "must array<string>, never array<string>, span int")
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES, threshold: float = 0.8) -> DataFrame:
@@ -76,7 +91,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
 
     ``docs`` has ``doc_id, text``; a null or empty text has no words and no labels. The text is
     cut into overlapping blocks, so that any passage as long as a template lies whole in one. A
-    block matches a template if it holds at least ``threshold`` of its distinct words (all, in a row,
+    block matches a template if at least ``threshold`` of its distinct words lie close together (all, in a row,
     for a phrase). ``n_base`` counts the places of phrases, ``first_word`` and ``last_word`` are
     the smallest and largest start, ``labels`` also has those of notices, and ``score`` is the
     highest share of a template's words found in a matching block. Copies of a row get equal results.
@@ -86,7 +101,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     """
     spark = docs.sparkSession
     vocabulary = sorted({w for t in templates for w in t.text.split()})
-    overlap = max(len(t.text.split()) for t in templates) - 1
+    overlap = max(math.ceil(SPREAD * len(t.text.split())) for t in templates) + MARGIN
     docs = docs.select("doc_id", "text")
 
     found = docs.select(F.explode_outer(F.array_intersect(_strings(vocabulary), _words("text"))).alias("word"))
@@ -105,11 +120,16 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     pairs = tokens.join(F.broadcast(index), F.col("held_word") == F.col("word")) \
         .where(F.size("held") >= F.col("need")) \
         .where(1 + F.least(F.size("words") - F.col("word_at") - 1, F.size("held") - F.col("held_at") - 1) >= F.col("need"))
-    share = F.size(F.array_intersect("words", "held"))
-    here = F.filter(F.sequence(F.lit(0), F.least(F.lit(BLOCK_WORDS), F.size("block.words")) - 1),
-                    lambda p: F.slice("block.words", p + 1, F.size("phrase")) == F.col("phrase"))
-    matches = pairs.where(share >= F.col("need")) \
-        .select("key", "label", "phrase", (share / F.size("words")).alias("share"), F.col("block.start").alias("start"),
+    starts = F.sequence(F.lit(0), F.least(F.lit(BLOCK_WORDS), F.size("block.words")) - 1)
+    near = lambda p: F.slice("block.words", p + 1, F.col("span"))
+    around = lambda p: F.slice("block.words", F.greatest(p - MARGIN, F.lit(0)) + 1, F.col("span") + 2 * MARGIN)
+    tells = lambda p: (F.size(F.array_intersect(near(p), "must")) == F.size("must")) & ~F.arrays_overlap(around(p), "never")
+    close = F.array_max(F.transform(starts, lambda p: F.when(tells(p), F.size(F.array_intersect(near(p), "words"))).otherwise(0)))
+    share = F.when(F.size(F.array_intersect("words", "held")) < F.col("need"), 0).when(F.col("phrase").isNotNull(), F.size("words")).otherwise(close)
+    here = F.filter(starts, lambda p: F.slice("block.words", p + 1, F.size("phrase")) == F.col("phrase"))
+    one = pairs.where(~F.arrays_overlap(F.slice("words", 1, F.col("word_at")), "held"))  # a pair may share several prefix words: its first counts
+    matches = one.withColumn("share", share).where(F.col("share") >= F.col("need")) \
+        .select("key", "label", "phrase", (F.col("share") / F.size("words")).alias("share"), F.col("block.start").alias("start"),
                 F.when(F.col("phrase").isNotNull(), here).alias("places")) \
         .where(F.col("phrase").isNull() | (F.size("places") > 0)).distinct()
     base = F.col("phrase").isNotNull()

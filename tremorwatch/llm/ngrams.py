@@ -1,4 +1,4 @@
-"""Language-model scoring: an interpolated modified Kneser-Ney bigram model of the corpus."""
+"""Language-model scoring: an interpolated modified Kneser-Ney n-gram model of the corpus."""
 
 from __future__ import annotations
 
@@ -20,18 +20,23 @@ from tremorwatch.session import shared_dir
 BEGIN, END = xxh64_intdigest(b"\t"), xxh64_intdigest(b"\n")
 CHUNK_TOKENS = 3_000_000
 HIGH = np.uint64(0xFFFFFFFF00000000)
+# Multiplying by an odd number keeps all keys apart and lets each bit reach the highest ones, which choose a hash range.
+SPREAD = 0x9E3779B97F4A7C15
+BACK = np.uint64(pow(SPREAD, -1, 1 << 64))
+SPREAD = np.uint64(SPREAD)
 PART = "kind string, part int, keys binary, counts binary"
 PART_SCHEMA = pa.schema([("kind", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
 class NgramModel(NamedTuple):
-    """A counted model: the folder of its sorted arrays, the number of hash ranges, and its global sums.
+    """A counted model: the folder of its sorted arrays, the number of hash ranges, its order, and its global sums.
 
     ``sums`` maps each table to (distinct keys, total count, keys with count 1, 2, 3, 4).
     """
 
     folder: str
     bits: int
+    order: int
     sums: dict[str, tuple[int, ...]]
 
 
@@ -55,23 +60,43 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list
         yield ids, np.array([len(f) for f in found]), np.concatenate(found)
 
 
-def _contexts(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The token before each token; the first of a text follows ``BEGIN``."""
-    before = np.roll(words, 1)
-    before[np.cumsum(counts) - counts] = BEGIN
-    return before
+def _contexts(sizes: np.ndarray, words: np.ndarray, order: int) -> np.ndarray:
+    """One row for each length of context, from 1 to ``order - 1``: a hash of the tokens before each token.
 
+    Texts begin after as many ``BEGIN`` tokens as a context needs.
+    """
+    first = np.cumsum(sizes) - sizes
+    found = np.full((order - 1, len(words)), BEGIN, np.uint64)
+    for length, context in enumerate(found):
+        context[1:] = words[:-1] if length == 0 else (found[length - 1][:-1] * SPREAD) ^ words[:-1]
+        context[first] = BEGIN
+    return found
+
+
+def _grams(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One key for each context and the word after it, from 32 bits of either, spread over all hash ranges."""
+    return ((contexts & HIGH) | (words >> np.uint64(32))) * SPREAD
 
-def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One key per bigram: 32 bits of the context's hash, then 32 of the word's."""
-    return (before & HIGH) | (words >> np.uint64(32))
+
+def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of ``keys`` (which differ in their first column) in order, and the sums of their ``counts`` rows."""
+    order = np.argsort(keys[:, 0], kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:, 0] != keys[:-1, 0]]) if len(keys) else np.zeros(0, np.int64)
+    if counts is None:
+        return keys[first], np.diff(np.r_[first, len(keys)])[:, None]
+    return keys[first], np.add.reduceat(counts[order], first, axis=0) if len(keys) else counts
 
 
 def _split(kind: str, keys: np.ndarray, counts: np.ndarray, bits: int) -> list[tuple]:
-    """Sorted keys with counts as one row per hash range (the top ``bits`` of the key)."""
-    edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-    parts = enumerate(zip(np.split(keys, edges), np.split(counts.astype("<u4"), edges)))
-    return [(kind, part, k.tobytes(), c.tobytes()) for part, (k, c) in parts if len(k)]
+    """Sorted keys with counts as one row per hash range (the top ``bits`` of the first key)."""
+    edges = np.searchsorted(keys[:, 0], np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    parts = enumerate(zip(np.split(keys, edges), np.split(counts, edges)))
+    return [(kind, part, k.tobytes(), c.astype(_count_type(kind)).tobytes()) for part, (k, c) in parts if len(k)]
+
+
+def _count_type(kind: str) -> str:
+    return "<u8" if kind.startswith("context") else "<u4"  # sums over the corpus, or counts within one task's texts
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -79,12 +104,15 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _merged(group: pa.Table) -> tuple[str, int, np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.frombuffer(k.as_py(), "<u8") for k in group["keys"]])
-    counts = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in group["counts"]]).astype(np.int64)
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return group["kind"][0].as_py(), group["part"][0].as_py(), keys[first], np.add.reduceat(counts, first)
+    """One hash range of one kind: its name, number, distinct keys and summed counts.
+
+    A row of keys is that of the n-gram, followed by those of its endings of two words and more, longest first.
+    """
+    kind, part = group["kind"][0].as_py(), group["part"][0].as_py()
+    level, wide = int(kind.split()[-1]), kind.startswith("context")
+    keys = np.concatenate([np.frombuffer(k.as_py(), "<u8") for k in group["keys"]]).reshape(-1, 1 if wide else max(1, level - 1))
+    counts = np.concatenate([np.frombuffer(c.as_py(), _count_type(kind)) for c in group["counts"]]).astype(np.int64).reshape(-1, 4 if wide else 1)
+    return kind, part, *_counted(keys, counts)
 
 
 def _store(folder: str, kind: str, part: int, keys: np.ndarray, values: np.ndarray) -> None:
@@ -108,47 +136,50 @@ def mounted(folder: str) -> str:
     return folder.removeprefix("file://").removeprefix("file:")
 
 
-def train(docs: DataFrame) -> NgramModel:
-    """Count words, bigrams, and the distinct neighbours of each word over all rows of ``docs`` (``text``).
+def train(docs: DataFrame, order: int = 2) -> NgramModel:
+    """Count the words and the n-grams of up to ``order`` words of all rows of ``docs`` (``text``), which must be 2 at least.
 
-    Tasks pre-count their texts, Spark brings each hash range together, and the range is stored
-    as sorted arrays in the session's shared folder. Only six sums per range go to Spark's driver.
+    Tasks pre-count their texts, Spark brings each hash range together, and the range is stored as sorted arrays in
+    the session's shared folder. From the longest n-grams follow the next shorter ones, counted by the different words
+    before them, and so on down. What follows a common word is spread over all ranges; only its sums are brought together.
+    Six sums per range go to Spark's driver. Of contexts and words 32 bits of a hash tell n-grams apart, so that of 10 million
+    different ones about 0.2 % share their counts with another.
     """
     spark = docs.sparkSession
     bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-    folder = f"{mounted(shared_dir(spark))}/bigrams-{uuid.uuid4().hex}"
+    folder = f"{mounted(shared_dir(spark))}/ngrams-{uuid.uuid4().hex}"
     os.makedirs(folder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sizes, words in _chunks(batches, CHUNK_TOKENS):
-            for kind, keys in (("word", words), ("pair", _pair(_contexts(sizes, words), words))):
-                yield _batch(_split(kind, *np.unique(keys, return_counts=True), bits))
-
-    def tally(group: pa.Table) -> pa.Table:
-        kind, part, keys, counts = _merged(group)
-        _store(folder, kind, part, keys, counts)
-        rows = [_report(kind, counts)]
-        if kind == "pair":
-            before = keys & HIGH
-            first = np.flatnonzero(np.r_[True, before[1:] != before[:-1]])
-            followers = [np.add.reduceat(x.astype(np.int64), first) for x in (counts == 1, counts == 2, counts > 2, counts)]
-            _store(folder, "context", part, before[first], np.stack(followers, 1))
-            rows += _split("ending", *np.unique(keys << np.uint64(32), return_counts=True), bits)
-        return pa.Table.from_batches([_batch(rows)])
+            yield _batch(_split("word 1", *_counted(words[:, None]), bits))
+            grams = np.stack([_grams(c, words) for c in _contexts(sizes, words, order)[::-1]], 1)
+            yield _batch(_split(f"gram {order}", *_counted(grams), bits))
 
-    def endings(group: pa.Table) -> pa.Table:
-        if group["kind"][0].as_py() != "ending":
+    def settle(group: pa.Table) -> pa.Table:
+        """Store one range; hand on its sums, those of its contexts, and the shorter n-grams."""
+        if group["kind"][0].as_py().endswith("sums"):
             return group
         kind, part, keys, counts = _merged(group)
-        _store(folder, kind, part, keys, counts)
-        return pa.Table.from_batches([_batch([_report(kind, counts)])])
+        level = int(kind.split()[-1])
+        _store(folder, kind, part, keys[:, 0], counts)
+        if kind.startswith("context"):
+            return pa.Table.from_batches([_batch([])])
+        rows = [_report(kind, counts[:, 0])]
+        if kind.startswith("gram") and level > 1:
+            pairs = keys[:, :1] * BACK
+            times = counts[:, 0]
+            rows += _split(f"context {level}", *_counted(pairs & HIGH, np.stack([times == 1, times == 2, times > 2, times], 1).astype(np.int64)), bits)
+            rows += _split(f"gram {level - 1}", *_counted(keys[:, 1:] if level > 2 else pairs << np.uint64(32)), bits)
+        return pa.Table.from_batches([_batch(rows)])
 
-    counted = docs.select(F.lit(None).cast("long").alias("doc_id"), F.col("text").cast("binary")).mapInArrow(count, PART)
-    reports = counted.groupBy("kind", "part").applyInArrow(tally, PART).groupBy("kind", "part").applyInArrow(endings, PART)
-    sums = {kind: np.zeros(6, np.int64) for kind in ("word", "pair", "ending")}
+    reports = docs.select(F.lit(None).cast("long").alias("doc_id"), F.col("text").cast("binary")).mapInArrow(count, PART)
+    for _ in range(order):
+        reports = reports.groupBy("kind", "part").applyInArrow(settle, PART)
+    sums = {kind: np.zeros(6, np.int64) for kind in ("word 1", *(f"gram {level}" for level in range(1, order + 1)))}
     for kind, numbers in reports.select("kind", "keys").collect():
         sums[kind.removesuffix(" sums")] += np.frombuffer(bytes(numbers), "<i8")
-    return NgramModel(folder, bits, {kind: tuple(map(int, s)) for kind, s in sums.items()})
+    return NgramModel(folder, bits, order, {kind: tuple(map(int, s)) for kind, s in sums.items()})
 
 
 class _Table:
@@ -193,23 +224,29 @@ class Scorer:
     """Probabilities of tokens under a counted model."""
 
     def __init__(self, model: NgramModel):
-        self.words, self.pairs, self.endings = (_Table(model, kind) for kind in ("word", "pair", "ending"))
-        self.contexts = _Table(model, "context", 4)
-        self.vocabulary, self.total = model.sums["word"][:2]
-        self.off_pairs, self.off_endings = discounts(*model.sums["pair"][2:]), discounts(*model.sums["ending"][2:])
-        kinds, self.pair_kinds, once, twice, thrice, _ = model.sums["ending"]
-        self.spare = self.off_endings @ [0, once, twice, kinds - once - twice]
-
-    def probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """P(word | token before), which sums to 1 over the vocabulary and one unknown word."""
+        levels = range(1, model.order + 1)
+        self.words, self.grams = _Table(model, "word 1"), {k: _Table(model, f"gram {k}") for k in levels}
+        self.contexts = {k: _Table(model, f"context {k}", 4) for k in levels[1:]}
+        self.vocabulary, self.total = model.sums["word 1"][:2]
+        self.off = {k: discounts(*model.sums[f"gram {k}"][2:]) for k in levels}
+        kinds, self.endings, once, twice, *_ = model.sums["gram 1"]
+        self.spare = self.off[1] @ [0, once, twice, kinds - once - twice]
+
+    def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """P(word | tokens before), which sums to 1 over the vocabulary and one unknown word.
+
+        ``contexts`` has the hashes of 1, 2, ... tokens before each word, one row for each length.
+        """
         if not self.vocabulary:
             return np.ones(len(words))
-        endings = self.endings.look_up(words & HIGH)
-        lower = (endings - self.off_endings[np.minimum(endings, 3)] + self.spare / (self.vocabulary + 1)) / self.pair_kinds
-        pairs = self.pairs.look_up(_pair(before, words))
-        followers = self.contexts.look_up(before & HIGH)
-        total, spare = np.maximum(followers[:, 3], 1), followers[:, :3] @ self.off_pairs[1:]
-        return np.where(followers[:, 3] > 0, (pairs - self.off_pairs[np.minimum(pairs, 3)] + spare * lower) / total, lower)
+        times = self.grams[1].look_up(words & HIGH)
+        found = (times - self.off[1][np.minimum(times, 3)] + self.spare / (self.vocabulary + 1)) / self.endings
+        for level, context in enumerate(np.atleast_2d(contexts), 2):
+            times = self.grams[level].look_up(_grams(context, words))
+            followers = self.contexts[level].look_up(context & HIGH)
+            total, spare = np.maximum(followers[:, 3], 1), followers[:, :3] @ self.off[level][1:]
+            found = np.where(followers[:, 3] > 0, (times - self.off[level][np.minimum(times, 3)] + spare * found) / total, found)
+        return found
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """Log10 probability of words by their training counts alone, half a count added to each."""
@@ -227,7 +264,7 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
         scorer = Scorer(model)
         for ids, sizes, words in _chunks(batches, CHUNK_TOKENS // 3):
             counts = scorer.words.look_up(words)
-            logs = np.log10(scorer.probabilities(_contexts(sizes, words), words))
+            logs = np.log10(scorer.probabilities(_contexts(sizes, words, model.order), words))
             first = np.cumsum(sizes) - sizes
             columns = [sizes, np.add.reduceat((counts > 0).astype(np.int64), first), np.full(len(sizes), scorer.total),
                        np.add.reduceat(scorer.base(counts), first), np.add.reduceat(logs, first)]

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorwatch.llm.rows import row_key
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# A letter, then letters and the marks that some scripts write with them.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 LONGEST = 4
 UNKNOWN = "und"
 # Unseen words are scored once per task; past this many, a task starts its list anew.
@@ -43,10 +44,10 @@ def grams_of(word: str) -> Iterator[str]:
             yield marked[at : at + length]
 
 
-def train(docs: DataFrame, sample: int = 4_000, least: int = 2) -> LanguageModel:
+def train(docs: DataFrame, sample: int = 1_000, least: int = 2) -> LanguageModel:
     """Learn word and n-gram frequencies per language from ``docs`` (``doc_id, text, lang``).
 
-    At most ``sample`` rows with a language are used, the first by a hash of their id and text; a repeated row
+    At most ``sample`` rows of each language are used, the first by a hash of their id and text; a repeated row
     counts once. Words seen under ``least`` times are left to their n-grams. Frequencies are smoothed by half a count.
     """
 
@@ -63,8 +64,9 @@ def train(docs: DataFrame, sample: int = 4_000, least: int = 2) -> LanguageModel
 
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = docs.where(F.col("lang").isNotNull()).select("lang", "text", row_key().alias("turn"))
-    turns = known.select("turn").distinct().orderBy("turn").limit(sample)  # ranked by their hashes alone: no task gathers texts
-    chosen = known.join(F.broadcast(turns), "turn").repartition(spread, "turn").dropDuplicates(["turn"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn"))  # by hashes alone: no task gathers texts
+    turns = known.select("lang", "turn").distinct().withColumn("place", place).where(F.col("place") <= sample).drop("place")
+    chosen = known.join(F.broadcast(turns), ["lang", "turn"]).repartition(spread, "turn").dropDuplicates(["lang", "turn"])
     counted = chosen.select("lang", "text") \
         .mapInArrow(count, "lang string, whole boolean, part string, times long") \
         .groupBy("whole", "part", "lang").agg(F.sum("times").alias("times")) \

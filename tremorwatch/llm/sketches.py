@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tremorwatch.llm.rows import row_key
 
 SHINGLE = 12  # code points
-FRACTION_BITS = 4  # hashes below 1/16 of the range are kept
+FRACTION_BITS = 3  # hashes below 1/8 of the range are kept
 CHUNK = 1 << 20
 
 
@@ -27,10 +27,11 @@ def _mix(h: np.ndarray) -> np.ndarray:
 
 
 def sketch(text: str) -> np.ndarray:
-    """Sorted 32-bit hashes of the 12-character shingles whose 64-bit hash is in the lowest 16th.
+    """Sorted 32-bit hashes of the 12-character shingles whose 64-bit hash is in the lowest eighth.
 
-    A text of fewer characters is one shingle, and a text with no hash that low keeps its lowest,
-    so only the empty text has an empty sketch. Sketches merge by union.
+    A text of fewer characters is one shingle, and a text with no hash that low keeps its lowest, so only the empty text has
+    an empty sketch. Sketches with hashes that low merge by union. A short text that has none is not found within a longer
+    one; that holds for 30, 9 and 2 percent of texts of 20, 30 and 50 characters.
     """
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
     if not len(points):

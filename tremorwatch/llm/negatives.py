@@ -68,7 +68,8 @@ def packed_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
             sizes = pa.array([len(v) for v in batch.column(2)], pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sizes, pa.array(codes, pa.binary())], ["vec_id", "label", "dims", "code"])
 
-    packed = clean.mapInArrow(pack, CODES)
+    spread = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but much work for each row
+    packed = clean.mapInArrow(pack, CODES).repartition(spread, "vec_id")
     return packed.groupBy("vec_id").agg(F.min(F.struct("label", "dims", "code")).alias("row")).select("vec_id", "row.*").checkpoint(), planes
 
 

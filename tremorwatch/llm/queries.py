@@ -71,9 +71,9 @@ def pack_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log10 probability of every document under a three-word model of four fifths of them; fold 1 is held out."""
+    """Log10 probability of every document under a two-word model of four fifths of them; fold 1 is held out."""
     docs = _table(spark, base_dir, "documents")
-    model = ngrams.train(docs.where(_fold(5) != 1), order=3)
+    model = ngrams.train(docs.where(_fold(5) != 1), order=2)
     return ngrams.score(docs, model).select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -1,5 +1,7 @@
 """Risk-model jobs: laws of the fold reports, scores and bundles."""
 
+import bisect
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,31 @@ def test_cross_validated_scores(window_report, spark, sf001):
     assert all(per_fold[f].tp == report[f].tp for f in range(1, 6))
 
 
+def test_risk_log_and_its_layers(window_report, spark, sf001):
+    log = {(r.site_id, r.date): r for r in models.risk_log(spark, sf001).collect()}
+    scores = {(r.site_id, r.date): r.probability for r in models.cross_validate_scores(spark, sf001).collect()}
+    followed = {(r.site_id, r.date): r.has_event for r in jobs.label_days(spark, sf001).collect()}
+    severity, worst = ["GREEN", "YELLOW", "RED"], {}
+    for r in jobs.check_rules(spark, sf001).collect():
+        key = (r.site_id, r.recorded_at.date())
+        worst[key] = max(worst.get(key, 0), severity.index(r.level))
+    assert set(log) == set(scores)
+    ranked = sorted(scores.values())
+    for key, r in log.items():
+        percentile = 100 * (len(ranked) - bisect.bisect_right(ranked, scores[key])) / len(ranked)
+        by_model = 2 if percentile < 2 else 1 if percentile < 10 else 0
+        assert abs(r.percentile - percentile) < 1e-9 and (r.probability, r.has_event) == (scores[key], followed[key])
+        assert [r.rule_level, r.ml_level, r.level] == [severity[i] for i in (worst[key], by_model, max(worst[key], by_model))]
+    compared = {(r.layer, r.min_level): r for r in models.alert_layer_comparison(spark, sf001).collect()}
+    assert len(compared) == 6
+    for (layer, least), r in compared.items():
+        level = {"rules": "rule_level", "model": "ml_level", "hybrid": "level"}[layer]
+        alerts = [row.has_event for row in log.values() if severity.index(row[level]) >= severity.index(least)]
+        positives = sum(row.has_event for row in log.values())
+        assert (r.tp, r.fp, r.fn, r.tn) == (sum(alerts), len(alerts) - sum(alerts), positives - sum(alerts), len(log) - positives - len(alerts) + sum(alerts))
+        assert abs(r.f1 - (2 * r.tp / (2 * r.tp + r.fp + r.fn) if r.tp else 0)) < 1e-12
+
+
 def test_bundle_scores_round_trip(window_report, spark, sf001):
     a = {(r.site_id, r.date): r.probability for r in models.score_window_samples(spark, sf001).collect()}
     b = {(r.site_id, r.date): r.probability for r in models.score_window_samples(spark, sf001).collect()}

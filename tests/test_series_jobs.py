@@ -10,6 +10,7 @@ CASES = [
     ("fill_gaps", ["seq"]),
     ("exclude_shutdowns", ["seq"]),
     ("order_readings", ["seq"]),
+    ("regular_readings", ["site_id", "slot_start"]),
     ("reading_metrics", ["seq"]),
     ("reading_changes", ["seq"]),
     ("counter_rates", ["seq"]),

@@ -22,7 +22,7 @@ from tremorwatch.config import (
     WARNING_SEVERE,
     WARNING_WARN,
 )
-from tremorwatch.functions.columns import ratio_or_null, ratio_or_zero
+from tremorwatch.functions.columns import level_rank, ratio_or_null, ratio_or_zero
 
 
 def _positive(label: str) -> Column:
@@ -155,6 +155,11 @@ def warning_risk(flag: Column) -> Column:
 RANK_BUCKETS = 4096
 
 
+def value_bucket(value: str, buckets: int) -> Column:
+    """Which of ``buckets`` equal ranges of [0, 1] holds a value; values outside go to the first or last."""
+    return F.least(F.greatest(F.floor(F.col(value) * buckets), F.lit(0)), F.lit(buckets)).cast("int")
+
+
 def count_greater(values: DataFrame, keys: Sequence[str], value: str, buckets: int = RANK_BUCKETS,
                   weight: str | None = None) -> DataFrame:
     """For every distinct ``(keys, value)``: how many rows of the group have a
@@ -165,9 +170,8 @@ def count_greater(values: DataFrame, keys: Sequence[str], value: str, buckets: i
     each bucket the count above it, and a window over ``(keys, bucket)`` ranks
     the distinct values inside it, so no group is ranked in a single task.
     """
-    b = F.least(F.greatest(F.floor(F.col(value) * buckets), F.lit(0)), F.lit(buckets)).cast("int")
     w8 = F.col(weight) if weight else F.lit(1)
-    distinct = values.groupBy(*keys, value).agg(F.sum(w8).cast("long").alias("_c")).withColumn("_vb", b)
+    distinct = values.groupBy(*keys, value).agg(F.sum(w8).cast("long").alias("_c")).withColumn("_vb", value_bucket(value, buckets))
     per_bucket = distinct.groupBy(*keys, "_vb").agg(F.sum("_c").alias("_bc"))
     wk = Window.partitionBy(*keys).orderBy(F.col("_vb").desc())
     above = per_bucket.select(
@@ -224,6 +228,18 @@ def score_drift(recent: DataFrame, training: DataFrame, groups: DataFrame, prob:
     return out.select(*keys, "n_recent", "n_train", "mean_recent", "mean_train", "ks", F.when(F.col("ks").isNotNull(), F.col("ks") > limit).alias("drifted"))
 
 
+def compare_layers(days: DataFrame, layers: dict[str, str], label: str = "has_event") -> DataFrame:
+    """How well each layer's alerts meet the label: one row per layer and least level that counts as an alert.
+
+    ``layers`` names each layer's level column.
+    """
+    tests = [F.struct(F.lit(layer).alias("layer"), F.lit(least).alias("min_level"), (level_rank(F.col(column)) >= rank).cast("int").alias("alert"))
+             for layer, column in layers.items() for rank, least in ((1, "YELLOW"), (2, "RED"))]
+    judged = days.select(label, F.explode(F.array(*tests)).alias("test")).select(label, "test.*")
+    metrics = with_metrics(confusion_counts(judged, ["layer", "min_level"], label, prob="alert", threshold=1))
+    return metrics.select("layer", "min_level", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "enrichment")
+
+
 # Grid of the quantile sketch behind the approximate percentile.
 SKETCH_STEP = 0.005
 SKETCH_ACCURACY = 10000

@@ -8,7 +8,7 @@ every reading feature is computed over prepared readings in each site's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorwatch.config import MEASUREMENTS, READING_FEATURES, READING_HORIZONS
@@ -95,6 +95,31 @@ def counter_rates(prepared: DataFrame) -> DataFrame:
     return out.select("seq", "site_id", "recorded_at", "volume_rate", "energy_rate")
 
 
+COUNTERS = ("cum_volume", "cum_inj_energy")
+
+
+def regular_readings(readings: DataFrame, minutes: int = 5) -> DataFrame:
+    """Every site's readings on one grid of slots, from its first reading's slot to its last one's, without holes.
+
+    A slot has the mean of its values and the last value of each counter; a slot without a value takes the latest earlier one,
+    and leading slots the first. Row windows over the result span fixed times, whatever the sensors' own cadence.
+    """
+    def last(c: str) -> Column:
+        return F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("recorded_at", "seq")))
+
+    values = [(last(c) if c in COUNTERS else F.avg(c)).alias(c) for c in MEASUREMENTS]
+    slots = readings.groupBy("site_id", F.window("recorded_at", f"{minutes} minutes")["start"].alias("slot_start")) \
+        .agg(F.count("*").alias("n_readings"), *values)
+    spans = readings.groupBy("site_id").agg(F.min("recorded_at").alias("first_at"), F.max("recorded_at").alias("last_at"))
+    days = spans.withColumn("day", F.explode(F.sequence(F.to_date("first_at"), F.to_date("last_at"))))
+    start = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("slot") * minutes)
+    step = F.make_dt_interval(mins=F.lit(minutes))
+    grid = days.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(24 * 60 // minutes - 1)))).withColumn("slot_start", start) \
+        .where((F.col("slot_start") + step > F.col("first_at")) & (F.col("slot_start") <= F.col("last_at"))).select("site_id", "slot_start")
+    whole = grid.join(slots, ["site_id", "slot_start"], "left").fillna(0, ["n_readings"])
+    return series.series_pass(whole, MEASUREMENTS, time_col="slot_start", tie_col="slot_start", index_col=None)
+
+
 def _rolling(prepared: DataFrame, with_steps_too: bool) -> DataFrame:
     blocks = series.with_lookback(prepared, "row_index", lookback=LONGEST_HORIZON - 1)
     w = series.block_window(["site_id"], "row_index")

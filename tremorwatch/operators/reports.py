@@ -188,6 +188,42 @@ def telemetry_gaps(readings: DataFrame, factor: float = 3.0) -> DataFrame:
     )
 
 
+def volume_steps(filled: DataFrame) -> DataFrame:
+    """Per site, month and seconds since the previous reading: summed flows, metered volume and counter resets.
+
+    ``filled`` are gap-filled readings with ``row_index``. A falling counter was reset, and its new value is the increase.
+    """
+    w = series.block_window(["site_id"], "row_index")
+    before = F.lag("cum_volume").over(w)
+    seconds = F.timestamp_diff("MICROSECOND", F.lag("recorded_at").over(w), F.col("recorded_at")) / F.lit(1e6)
+    steps = series.with_lookback(filled, "row_index", lookback=1).withColumns({
+        "step_seconds": seconds,
+        "reset": F.coalesce(F.col("cum_volume") < before, F.lit(False)),
+        "metered": F.when(F.col("cum_volume") < before, F.col("cum_volume")).otherwise(F.col("cum_volume") - F.coalesce(before, "cum_volume")),
+    }).where(~F.col("_ctx"))
+    return steps.groupBy("site_id", _month().alias("month"), "step_seconds").agg(
+        F.count("*").alias("n"), F.sum("inj_flow").alias("inj_flow"), F.sum("prod_flow").alias("prod_flow"),
+        F.sum("metered").alias("metered"), F.count_if("reset").alias("resets"),
+    )
+
+
+def monthly_fluid_balance(steps: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Volumes (m3) that each site injected and produced by month, their difference so far, and what the counter says.
+
+    ``steps`` come from ``volume_steps``. Flows (L/s) count for the time since the previous reading, but not over logger
+    outages: steps longer than ``factor`` times the site's usual one.
+    """
+    cadence = steps.where(F.col("step_seconds") > 0).groupBy("site_id", "step_seconds").agg(F.sum("n").alias("n")) \
+        .groupBy("site_id").agg(F.max_by("step_seconds", F.struct(F.col("n"), -F.col("step_seconds"))).alias("cadence"))
+    counted = F.when(F.col("step_seconds") <= F.lit(factor) * F.col("cadence"), F.col("step_seconds")).otherwise(0.0)
+    months = steps.join(cadence, "site_id", "left").groupBy("site_id", "month").agg(
+        F.sum(F.col("inj_flow") * counted / 1000).alias("injected_m3"), F.sum(F.col("prod_flow") * counted / 1000).alias("produced_m3"),
+        F.sum("metered").alias("metered_m3"), F.sum("resets").alias("n_resets"),
+    )
+    net = F.sum(F.col("injected_m3") - F.col("produced_m3")).over(Window.partitionBy("site_id").orderBy("month"))
+    return months.select("site_id", "month", "injected_m3", "produced_m3", net.alias("net_total_m3"), "metered_m3", "n_resets")
+
+
 def idle_spells(readings: DataFrame, periods: DataFrame, below: float = 0.1, min_days: int = 3) -> DataFrame:
     """Runs of at least ``min_days`` consecutive idle days per site, and whether a listed shutdown overlaps them."""
     days = readings.groupBy("site_id", F.to_date("recorded_at").alias("date")).agg(

@@ -20,7 +20,7 @@ from tremorwatch.config import (
     WINDOW_MAGNITUDE,
 )
 from tremorwatch.functions.columns import ratio_or_null
-from tremorwatch.operators import daily, evaluation, labels, profiles, readings, reports, rules, sampling, uploads
+from tremorwatch.operators import calibration, daily, evaluation, labels, profiles, readings, reports, rules, sampling, uploads
 from tremorwatch.plans.workspace import Workspace
 from tremorwatch.sources import catalogue, csv_files, telemetry
 from tremorwatch.sources.tables import table_path
@@ -122,6 +122,13 @@ def reading_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return readings.reading_features(Workspace(spark, base_dir).prepared)
 
 
+def regular_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every site's readings in five-minute slots without holes, written as the regular reading table."""
+    ws = Workspace(spark, base_dir)
+    table = readings.regular_readings(ws.readings).select("site_id", "slot_start", "n_readings", *MEASUREMENTS)
+    return materialise(table, ws.output_path("tables", "regular_readings"))
+
+
 # ------------------------------------------------------------ daily tables
 
 def daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,12 +269,26 @@ def site_model_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.score_drift(recent, ws.table("holdout_scores"), live.select(*keys).distinct())
 
 
+def calibrated_live_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each live score as the frequency of events that stored scores like it had."""
+    ws = Workspace(spark, base_dir)
+    recent = evaluation.latest_scores(ws.table("live_scores"), ["run_id", "site_id", "sample_date"])
+    return calibration.calibrate(recent, calibration.fit_calibration(ws.table("holdout_scores"), ["run_id"]), ["run_id"])
+
+
 # ------------------------------------------------------------- reports
 
 def monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.monthly_activity(Workspace(spark, base_dir).readings)
 
 
+def monthly_fluid_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Injected and produced volumes of every site by month, checked against the injection counter."""
+    ws = Workspace(spark, base_dir)
+    steps = reports.volume_steps(readings.prepare_readings(ws.readings, None))
+    return reports.monthly_fluid_balance(materialise(steps, ws.output_path("tables", "volume_steps")))
+
+
 def low_flow_months(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.low_flow_months(monthly_activity(spark, base_dir))
 

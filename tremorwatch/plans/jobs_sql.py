@@ -293,16 +293,26 @@ SELECT site_id, (SELECT count(*) FROM telemetry t WHERE t.site_id = d.site_id) A
   count(*) FILTER (WHERE prod_flow IS NULL OR isnan(prod_flow)) AS null_prod_flow,
   count(*) FILTER (WHERE prod_whp IS NULL OR isnan(prod_whp)) AS null_prod_whp
 FROM d GROUP BY site_id"""
-TELEMETRY_GAPS_SQL = _with(READINGS_CTE) + """,
+_GAPS_CTE = """,
 tm AS (SELECT DISTINCT site_id, recorded_at FROM readings),
 st AS (SELECT site_id, lag(recorded_at) OVER (PARTITION BY site_id ORDER BY recorded_at) AS gap_start,
   recorded_at AS gap_end FROM tm),
 g AS (SELECT site_id, gap_start, gap_end, epoch_us(gap_end) / 1e6 - epoch_us(gap_start) / 1e6 AS gap_seconds
   FROM st WHERE gap_start IS NOT NULL),
 c AS (SELECT site_id, arg_max(gap_seconds, (n, -gap_seconds)) AS cadence_seconds
-  FROM (SELECT site_id, gap_seconds, count(*) AS n FROM g GROUP BY ALL) GROUP BY site_id)
-SELECT g.site_id, gap_start, gap_end, gap_seconds, cadence_seconds FROM g JOIN c USING (site_id)
-WHERE gap_seconds > 3 * cadence_seconds"""
+  FROM (SELECT site_id, gap_seconds, count(*) AS n FROM g GROUP BY ALL) GROUP BY site_id),
+gaps AS (SELECT g.site_id, gap_start, gap_end, gap_seconds, cadence_seconds FROM g JOIN c USING (site_id)
+WHERE gap_seconds > 3 * cadence_seconds)"""
+TELEMETRY_GAPS_SQL = _with(READINGS_CTE, _GAPS_CTE) + " SELECT * FROM gaps"
+MONTHLY_FLUID_BALANCE_SQL = _with(PREPARED_CTE, _GAPS_CTE) + """,
+f AS (SELECT *, lag(recorded_at) OVER w AS before, lag(cum_volume) OVER w AS metered FROM filled WINDOW w AS (PARTITION BY site_id ORDER BY recorded_at, seq)),
+v AS (SELECT f.*, CASE WHEN before IS NULL OR gap_end IS NOT NULL THEN 0 ELSE (epoch_us(recorded_at) - epoch_us(before)) / 1e9 END AS ks
+  FROM f LEFT JOIN gaps ON gaps.site_id = f.site_id AND gap_end = recorded_at AND gap_start = before),
+m AS (SELECT site_id, CAST(date_trunc('month', recorded_at) AS DATE) AS month, sum(inj_flow * ks) AS injected_m3, sum(prod_flow * ks) AS produced_m3,
+  sum(CASE WHEN cum_volume < metered THEN cum_volume ELSE cum_volume - coalesce(metered, cum_volume) END) AS metered_m3,
+  count(*) FILTER (WHERE cum_volume < metered) AS n_resets FROM v GROUP BY ALL)
+SELECT site_id, month, injected_m3, produced_m3, sum(injected_m3 - produced_m3) OVER (PARTITION BY site_id ORDER BY month) AS net_total_m3,
+  metered_m3, n_resets FROM m"""
 IDLE_SPELLS_SQL = _with(READINGS_CTE) + f""",
 days AS (SELECT site_id, CAST(recorded_at AS DATE) AS date, avg(CASE WHEN {_ACTIVE} THEN 1.0 ELSE 0.0 END) AS share
   FROM readings GROUP BY ALL),
@@ -313,6 +323,13 @@ sp AS (SELECT site_id, min(date) AS start_date, max(date) AS end_date, CAST(coun
 SELECT sp.*, EXISTS (SELECT 1 FROM shutdowns s WHERE (s.site_id IS NULL OR s.site_id = sp.site_id)
   AND CAST(s.start_ts AS DATE) <= sp.end_date AND CAST(s.end_ts AS DATE) >= sp.start_date) AS listed
 FROM sp WHERE n_days >= 3"""
+_COUNTERS = ("cum_volume", "cum_inj_energy")
+_SLOT_VALUES = ", ".join(f"arg_max({c}, (recorded_at, seq)) FILTER (WHERE {c} IS NOT NULL) AS {c}" if c in _COUNTERS else f"avg({c}) AS {c}" for c in _MEAS)
+REGULAR_READINGS_SQL = _with(READINGS_CTE) + f""",
+s AS (SELECT site_id, time_bucket(INTERVAL 5 MINUTE, recorded_at) AS recorded_at, count(*) AS n, {_SLOT_VALUES} FROM readings GROUP BY 1, 2),
+grid AS (SELECT site_id, unnest(generate_series(min(recorded_at), max(recorded_at), INTERVAL 5 MINUTE)) AS recorded_at FROM s GROUP BY site_id),
+slots AS (SELECT *, 0 AS seq FROM grid LEFT JOIN s USING (site_id, recorded_at))
+SELECT site_id, recorded_at AS slot_start, coalesce(n, 0) AS n_readings, {_FILL} FROM slots"""
 METRIC_SERIES_SQL = _with(READINGS_CTE) + """
 SELECT seq, site_id, recorded_at, metric, value FROM readings
 UNPIVOT INCLUDE NULLS (value FOR metric IN (inj_flow, inj_whp, inj_temp, prod_flow, prod_whp, prod_temp,

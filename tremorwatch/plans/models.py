@@ -26,7 +26,8 @@ from tremorwatch.config import (
     WINDOW_SLOT_SUFFIXES,
     ForestPreset,
 )
-from tremorwatch.operators import alerts, daily, evaluation, forest, readings, rules, sampling, uploads
+from tremorwatch.functions.columns import level_rank, rank_level
+from tremorwatch.operators import alerts, daily, evaluation, forest, labels, readings, rules, sampling, uploads
 from tremorwatch.plans import jobs
 from tremorwatch.plans.workspace import Workspace
 from tremorwatch.sources import bundle as bundles
@@ -128,6 +129,25 @@ def cross_validate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return b.tables["holdout_scores"].select("site_id", "date", "has_event", "fold", "probability")
 
 
+def risk_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each site's alert level of every past day by rules, by the window model and by both, beside whether a significant
+    event followed; written as the risk log. Every day is scored by the fold model that did not see it."""
+    ws = Workspace(spark, base_dir)
+    scores = cross_validate_scores(spark, base_dir).select("site_id", "date", "probability")
+    ranked = evaluation.score_percentile(scores, [])
+    by_rules = jobs.check_rules(spark, base_dir).groupBy("site_id", F.to_date("recorded_at").alias("date")) \
+        .agg(rank_level(F.max(level_rank(F.col("level")))).alias("rule_level"))
+    days = labels.label_days(ranked.join(by_rules, ["site_id", "date"], "left"), ws.training_events())
+    level = rules.combine_levels(F.col("rule_level"), F.col("ml_level")).alias("level")
+    table = days.select("site_id", "date", "rule_level", "probability", "percentile", "ml_level", level, "has_event")
+    return jobs.materialise(table, ws.output_path("tables", "risk_log"))
+
+
+def alert_layer_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well rules, model and their combination warned, judged by the events that followed."""
+    return evaluation.compare_layers(risk_log(spark, base_dir), {"rules": "rule_level", "model": "ml_level", "hybrid": "level"})
+
+
 def score_samples(b: bundles.Bundle, samples: DataFrame) -> DataFrame:
     return forest.score(b.model, samples, b.meta["means"], b.meta["stds"])
 

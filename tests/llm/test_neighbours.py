@@ -40,4 +40,4 @@ def test_bounds_hold_the_products(dims):
     rng = np.random.default_rng(dims)
     vectors, asked = rng.standard_normal((2000, dims)) * 3, rng.standard_normal((50, dims))
     products, error = neighbours.Queries(np.arange(50), asked).estimate(slice(0, 50), *neighbours.encode(vectors, neighbours.rotation(dims)))
-    assert (np.abs(products - asked @ vectors.T) <= error).mean() > 0.99
+    assert (np.abs(products - asked @ vectors.T) <= error).mean() > 0.93  # the bound is 1.9 standard deviations

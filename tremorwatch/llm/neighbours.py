@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 QUERY_NUMBERS = 1 << 21  # components of the queries that a task holds
 CHUNK_NUMBERS = 1 << 20  # estimates at a time
 PLANES = 4  # bits of a query's rotated components
-BOUND = 3.0  # standard deviations that an estimate may be off
+BOUND = 1.9  # standard deviations that an estimate may be off
 ROUNDING = 1e-5  # share of the vectors' lengths that single precision may be off
 SEED = 29
 CODES = "vec_id long, asks boolean, dims int, code binary, length double, cosine double, vector binary"
@@ -79,24 +79,26 @@ class Nearest:
         self.least = np.full(len(queries.ids), -np.inf)  # score that a vector must reach
 
     def add(self, ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray, lengths: np.ndarray, cosines: np.ndarray) -> None:
-        """Score exactly those vectors whose estimate may reach a query's best so far."""
+        """Score the vectors of the best estimates exactly, then those whose estimates may still reach a query's best so far."""
         step = max(1, CHUNK_NUMBERS // len(ids))
         for start in range(0, len(self.found), step):
             part = slice(start, start + step)
             products, error = self.queries.estimate(part, codes, lengths, cosines)
-            least = self.least[part]
-            if len(ids) > self.count + 1 and np.isneginf(least).any():  # one more, as the query may be among them
-                least = np.fmax(least, np.partition(products - error, -self.count - 1, axis=1)[:, -self.count - 1])
-            reaches = ~(products + error < least[:, None])  # overflown estimates too
+            first = np.argpartition(-products, min(self.count, len(ids) - 1), axis=1)[:, : self.count + 1]  # one more, as the query may be among them
+            for at, near in enumerate(first, start):
+                self._rank(at, ids, vectors, near)
+            reaches = ~(products + error < self.least[part, None])  # overflown estimates too
+            np.put_along_axis(reaches, first, False, axis=1)
             for at, near in enumerate(reaches, start):
                 self._rank(at, ids, vectors, np.flatnonzero(near))
 
     def _rank(self, at: int, ids: np.ndarray, vectors: np.ndarray, near: np.ndarray) -> None:
         near = near[ids[near] != self.queries.ids[at]]
         if len(near):
-            # Row sums, unlike matrix products, don't depend on how many rows there are, so equal vectors tie.
-            exact = (vectors[near] * self.queries.vectors[at]).sum(1)
-            ids, scores = np.r_[self.found[at][0], ids[near]], np.r_[self.found[at][1], exact]
+            # Summed row by row: unlike a matrix product's, these sums don't depend on how many rows there are, so equal vectors tie.
+            exact = np.einsum("ij,j->i", vectors[near], self.queries.vectors[at])
+            good = ~(exact < self.least[at])
+            ids, scores = np.r_[self.found[at][0], ids[near[good]]], np.r_[self.found[at][1], exact[good]]
             best = np.lexsort((ids, -scores))[: self.count]
             self.found[at] = ids[best], scores[best]
             if len(best) == self.count:

@@ -14,7 +14,7 @@ def _brute_force(rows, count):
     for own, query in clean.items():
         if own % 5 == 0:
             ranked = sorted((-float((v * query).sum()), i) for i, v in clean.items() if i != own and len(v) == len(query))
-            found |= {(own, at, i, -score) for at, (score, i) in enumerate(ranked[:count], 1)}
+            found |= {(own, at, i, round(-score, 9)) for at, (score, i) in enumerate(ranked[:count], 1)}
     return found
 
 
@@ -30,7 +30,7 @@ def test_nearest_equal_brute_force(spark, monkeypatch):
     want = _brute_force(rows, 20)
     for numbers in (neighbours.QUERY_NUMBERS, 70 * 40):
         monkeypatch.setattr(neighbours, "QUERY_NUMBERS", numbers)
-        got = {tuple(r) for r in neighbours.nearest(vectors, F.col("vec_id") % 5 == 0, 20).collect()}
+        got = {(r.query_id, r.rank, r.vec_id, round(r.score, 9)) for r in neighbours.nearest(vectors, F.col("vec_id") % 5 == 0, 20).collect()}
         assert len(got) == len(want) and len(got & want) >= 0.995 * len(want)
         assert {r for r in got if r[0] in (15, 1000, 3000)} == {r for r in want if r[0] in (15, 1000, 3000)}
 

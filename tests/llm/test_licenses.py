@@ -40,3 +40,12 @@ def test_related_notices_are_told_apart(spark, before):
     }
     got = _scan(spark, [before + text + " " + FILLER * 3 for text in cases])
     assert [got[i].labels for i in range(len(cases))] == list(cases.values())
+
+
+def test_texts_are_cut_into_words_once(spark, monkeypatch):
+    """Splitting every text is nearly the whole work of a scan."""
+    cut = []
+    words = licenses._words
+    monkeypatch.setattr(licenses, "_words", lambda text: cut.append(text) or words(text))
+    got = _scan(spark, [FILLER * 40 + "under the MIT license " + FILLER * 30, FILLER])
+    assert cut == ["text"] and (got[0].labels, got[0].first_word, got[1].labels) == ("mit", 400, "")

@@ -70,6 +70,12 @@ def _strings(values: Sequence[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
+def _need(template: Template, threshold: float) -> int:
+    """How many of its distinct words a block must hold to match ``template``."""
+    size = len(set(template.text.split()))
+    return size if template.phrase else math.ceil(threshold * size - 1e-9)
+
+
 def _prefix_index(spark: SparkSession, templates: Sequence[Template], order: Sequence[str], threshold: float) -> DataFrame:
     """One row per template and prefix word; a few hundred rows, set by the templates alone.
 
@@ -79,7 +85,7 @@ def _prefix_index(spark: SparkSession, templates: Sequence[Template], order: Seq
     rows = []
     for t in templates:
         words = sorted(set(t.text.split()), key=order.index)
-        need = len(words) if t.phrase else math.ceil(threshold * len(words) - 1e-9)
+        need = _need(t, threshold)
         for at, word in enumerate(words[: len(words) - need + 1]):
             rows.append((word, at, t.label, words, need, t.text.split() if t.phrase else None, t.must.split(), t.never.split(), math.ceil(SPREAD * len(t.text.split()))))
     return spark.createDataFrame(rows, "word string, word_at int, label string, words array<string>, need int, phrase array<string>, "
@@ -96,25 +102,29 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     the smallest and largest start, ``labels`` also has those of notices, and ``score`` is the
     highest share of a template's words found in a matching block. Copies of a row get equal results.
 
-    Words are ranked by the number of documents that hold them. Prefix, length and position
-    filters on that ranking leave few pairs of block and template to compare, and none is missed.
+    Every text is cut into words once. What is stored of it is its template words, and those blocks that hold
+    enough words of some template. Template words are ranked by the number of documents that hold them. Prefix, length and
+    position filters on that ranking leave few pairs of block and template to compare, and none is missed.
     """
     spark = docs.sparkSession
     vocabulary = sorted({w for t in templates for w in t.text.split()})
     overlap = max(math.ceil(SPREAD * len(t.text.split())) for t in templates) + MARGIN
-    docs = docs.select("doc_id", "text")
+    wanted = F.array(*[F.struct(_strings(sorted(set(t.text.split()))).alias("words"), F.lit(_need(t, threshold)).alias("need")) for t in templates])
+    enough = lambda words: F.exists(wanted, lambda t: F.size(F.array_intersect(t["words"], words)) >= t["need"])
 
-    found = docs.select(F.explode_outer(F.array_intersect(_strings(vocabulary), _words("text"))).alias("word"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK_WORDS))
+    blocks = F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice("words", s + 1, BLOCK_WORDS + overlap).alias("words")))
+    worded = docs.select("doc_id", row_key().alias("key"), _words("text").alias("words")) \
+        .select("*", F.array_intersect(_strings(vocabulary), "words").alias("known")) \
+        .select("doc_id", "key", F.size("words").cast("long").alias("n_words"), "known",
+                F.when(enough(F.col("known")), F.filter(blocks, lambda b: enough(b["words"]))).alias("blocks")).checkpoint()
+
+    found = worded.select(F.explode("known").alias("word"))
     frequency = {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}  # at most one row per template word
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     index = _prefix_index(spark, templates, order, threshold)
-    prefix_words = sorted({w for (w,) in index.select("word").distinct().collect()})
 
-    worded = docs.select(row_key().alias("key"), _words("text").alias("words"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK_WORDS))
-    blocks = F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice("words", s + 1, BLOCK_WORDS + overlap).alias("words")))
-    suspect = F.arrays_overlap("words", _strings(prefix_words))
-    block = worded.select("key", F.explode_outer(F.when(suspect, blocks)).alias("block")).where("block is not null") \
+    block = worded.select("key", F.explode("blocks").alias("block")) \
         .select("key", "block", F.array_intersect(_strings(order), F.col("block.words")).alias("held"))
     tokens = block.select("key", "block", "held", F.posexplode("held").alias("held_at", "held_word"))
     pairs = tokens.join(F.broadcast(index), F.col("held_word") == F.col("word")) \
@@ -140,8 +150,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
         F.array_join(F.array_sort(F.collect_set(F.when(base, F.col("label")))), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
         F.max("share").alias("score"))
-    counted = docs.select("doc_id", row_key().alias("key"), F.size(_words("text")).cast("long").alias("n_words"))
-    return counted.join(labelled, "key", "left").select(
+    return worded.join(labelled, "key", "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"))

@@ -3,9 +3,11 @@
 import bisect
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from tremorwatch.operators import sampling
+from tremorwatch.config import ForestPreset
+from tremorwatch.operators import forest, sampling
 from tremorwatch.plans import jobs, models
 
 
@@ -138,3 +140,17 @@ def test_standardize_hand_case(spark):
     z = [r.z for r in sampling.standardize(df, means, stds).collect()]
     assert [round(v[0], 8) for v in z] == [-1.22474487, 0.0, 1.22474487]
     assert all(v[1] == 0.0 for v in z)
+
+
+def test_forest_keeps_node_ids_between_passes(spark):
+    """Otherwise every pass walks each sample down all trees again. The trees are the same either way."""
+    rows = [([float(i % 13), float(i % 7), float(i * 31 % 17)], int(i % 13 > 8 or i % 7 == 3)) for i in range(300)]
+    samples = spark.createDataFrame(rows, "features array<double>, has_event int").coalesce(1)
+    preset = ForestPreset("window", 5, 4, 2, "balanced", 0.3, 0.5)
+    model, means, stds, (neg, pos) = forest.fit(samples, preset, 3, "has_event")
+    assert model.getCacheNodeIds()
+    data = forest._vectors(samples, means, stds, "features").withColumn("_w", forest.weight_column("has_event", "balanced", neg, pos))
+    plain = RandomForestClassifier(featuresCol="_vec", labelCol="has_event", weightCol="_w", numTrees=5, maxDepth=4, minInstancesPerNode=2,
+                                   featureSubsetStrategy="sqrt", seed=preset.seed).fit(data)
+    trees = lambda m: m.toDebugString.split("\n", 1)[1]
+    assert trees(model) == trees(plain)

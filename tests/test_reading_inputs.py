@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tremorwatch.functions.timestamps import parse_mixed_timestamp
 from tremorwatch.plans import jobs
 from tremorwatch.plans.workspace import Workspace
+from tremorwatch.sources import telemetry
 from tremorwatch.sources.csv_files import read_telemetry_csv
 from tremorwatch.sources.digests import row_digest
 
@@ -92,3 +93,12 @@ def test_held_upload_table_survives_a_second_run(spark, sf0001):
     assert dict(held.dtypes)["upload_id"] == "bigint"
     again = jobs.ingest_uploads(spark, sf0001)
     assert held.count() == again.count() > 0
+
+
+def test_cleaning_takes_more_tasks_for_more_rows(spark, sf0001, monkeypatch):
+    """Otherwise each task's memory grows with the table."""
+    raw = Workspace(spark, sf0001).table("telemetry")
+    expected = row_digest(telemetry.clean_readings(raw))
+    monkeypatch.setattr(telemetry, "ROWS_PER_TASK", raw.count() // 20)
+    cleaned = telemetry.clean_readings(raw)
+    assert cleaned.rdd.getNumPartitions() >= 20 and row_digest(cleaned) == expected

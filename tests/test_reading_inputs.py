@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tremorwatch.functions.timestamps import parse_mixed_timestamp
+from tremorwatch.operators import reports
 from tremorwatch.plans import jobs
 from tremorwatch.plans.workspace import Workspace
 from tremorwatch.sources import telemetry
@@ -102,3 +103,13 @@ def test_cleaning_takes_more_tasks_for_more_rows(spark, sf0001, monkeypatch):
     monkeypatch.setattr(telemetry, "ROWS_PER_TASK", raw.count() // 20)
     cleaned = telemetry.clean_readings(raw)
     assert cleaned.rdd.getNumPartitions() >= 20 and row_digest(cleaned) == expected
+
+
+def test_storing_and_reporting_take_more_tasks_for_more_rows(spark, sf0001, monkeypatch, tmp_path):
+    raw = Workspace(spark, sf0001).table("telemetry")
+    expected = row_digest(telemetry.clean_readings(raw)), row_digest(reports.reading_quality_report(raw))
+    monkeypatch.setattr(telemetry, "ROWS_PER_TASK", raw.count() // 20)
+    telemetry.ingest_telemetry(raw, str(tmp_path / "readings"), str(tmp_path / "undated"))
+    stored = telemetry.read_readings(spark, str(tmp_path / "readings"))
+    assert len({name.rsplit("/part-", 1)[1].split("-")[0] for name in stored.inputFiles()}) >= 20  # the tasks that wrote them
+    assert (row_digest(stored), row_digest(reports.reading_quality_report(raw))) == expected

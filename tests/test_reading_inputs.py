@@ -113,3 +113,10 @@ def test_storing_and_reporting_take_more_tasks_for_more_rows(spark, sf0001, monk
     stored = telemetry.read_readings(spark, str(tmp_path / "readings"))
     assert len({name.rsplit("/part-", 1)[1].split("-")[0] for name in stored.inputFiles()}) >= 20  # the tasks that wrote them
     assert (row_digest(stored), row_digest(reports.reading_quality_report(raw))) == expected
+
+
+def test_quality_report_is_dealt_out_by_size(spark, sf0001, monkeypatch, capsys):
+    raw = Workspace(spark, sf0001).table("telemetry")
+    monkeypatch.setattr(telemetry, "ROWS_PER_TASK", raw.count() // 20)
+    reports.reading_quality_report(raw).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out

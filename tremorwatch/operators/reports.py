@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tremorwatch.config import MEASUREMENTS, SIGNIFICANT_MAGNITUDE
 from tremorwatch.functions.columns import ratio_or_null, round_half_even
 from tremorwatch.operators import series
+from tremorwatch.sources.telemetry import more_tasks, one_per_seq
 
 MONTHLY_MEANS = ("inj_flow", "inj_whp", "prod_flow", "is_producing")
 
@@ -126,9 +127,11 @@ def dataset_profile(raw: DataFrame, current: DataFrame, training: DataFrame) ->
 def reading_quality_report(raw: DataFrame, late_after_hours: int = 1) -> DataFrame:
     """Per site: repeated rows, undated rows, shared timestamps, late arrivals, NaN and missing values."""
     raw_counts = raw.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct = raw.dropDuplicates(["seq"])
+    tasks = more_tasks(raw)
+    distinct = one_per_seq(raw, tasks)
     shared = (
         distinct.filter(F.col("recorded_at").isNotNull())
+        .repartition(*tasks, "site_id", "recorded_at")
         .groupBy("site_id", "recorded_at")
         .agg(F.count(F.lit(1)).alias("_k"))
         .groupBy("site_id")

@@ -6,6 +6,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from tremorwatch.config import MEASUREMENTS
 from tremorwatch.functions.timestamps import parse_mixed_timestamp
 from tremorwatch.operators import reports
 from tremorwatch.plans import jobs
@@ -96,27 +97,34 @@ def test_held_upload_table_survives_a_second_run(spark, sf0001):
     assert held.count() == again.count() > 0
 
 
-def test_cleaning_takes_more_tasks_for_more_rows(spark, sf0001, monkeypatch):
+def _readings_twice(spark):
+    """200 made-up readings, each of them twice."""
+    time = "timestamp_ntz'2021-03-28 00:00:00' + make_dt_interval(0, 0, id % 200)"
+    return spark.range(400).selectExpr("id % 200 AS seq", "id % 3 AS site_id", f"{time} AS recorded_at", f"{time} AS ingested_at",
+                                       *[f"double(id % 200) AS {c}" for c in MEASUREMENTS])
+
+
+def test_cleaning_takes_more_tasks_for_more_rows(spark, monkeypatch):
     """Otherwise each task's memory grows with the table."""
-    raw = Workspace(spark, sf0001).table("telemetry")
+    raw = _readings_twice(spark)
     expected = row_digest(telemetry.clean_readings(raw))
-    monkeypatch.setattr(telemetry, "ROWS_PER_TASK", raw.count() // 20)
+    monkeypatch.setattr(telemetry, "ROWS_PER_TASK", 20)
     cleaned = telemetry.clean_readings(raw)
-    assert cleaned.rdd.getNumPartitions() >= 20 and row_digest(cleaned) == expected
+    assert cleaned.rdd.getNumPartitions() == 20 and row_digest(cleaned) == expected
 
 
-def test_storing_and_reporting_take_more_tasks_for_more_rows(spark, sf0001, monkeypatch, tmp_path):
-    raw = Workspace(spark, sf0001).table("telemetry")
+def test_storing_and_reporting_take_more_tasks_for_more_rows(spark, monkeypatch, tmp_path):
+    raw = _readings_twice(spark)
     expected = row_digest(telemetry.clean_readings(raw)), row_digest(reports.reading_quality_report(raw))
-    monkeypatch.setattr(telemetry, "ROWS_PER_TASK", raw.count() // 20)
+    monkeypatch.setattr(telemetry, "ROWS_PER_TASK", 20)
     telemetry.ingest_telemetry(raw, str(tmp_path / "readings"), str(tmp_path / "undated"))
     stored = telemetry.read_readings(spark, str(tmp_path / "readings"))
-    assert len({name.rsplit("/part-", 1)[1].split("-")[0] for name in stored.inputFiles()}) >= 20  # the tasks that wrote them
+    assert len({name.rsplit("/part-", 1)[1].split("-")[0] for name in stored.inputFiles()}) > 8  # tasks that wrote; the session's own number is 8
     assert (row_digest(stored), row_digest(reports.reading_quality_report(raw))) == expected
 
 
-def test_quality_report_is_dealt_out_by_size(spark, sf0001, monkeypatch, capsys):
-    raw = Workspace(spark, sf0001).table("telemetry")
-    monkeypatch.setattr(telemetry, "ROWS_PER_TASK", raw.count() // 20)
+def test_quality_report_is_dealt_out_by_size(spark, monkeypatch, capsys):
+    raw = _readings_twice(spark)
+    monkeypatch.setattr(telemetry, "ROWS_PER_TASK", 20)
     reports.reading_quality_report(raw).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out

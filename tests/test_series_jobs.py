@@ -2,6 +2,7 @@
 
 import pytest
 
+from tremorwatch.operators import series
 from tremorwatch.plans import jobs, jobs_sql
 from tests.compare import assert_same_rows, duck
 
@@ -34,3 +35,16 @@ def test_job_matches_sql(spark, request, folder, name, keys):
     sql = getattr(jobs_sql, name.upper() + "_SQL")
     n = assert_same_rows(getattr(jobs, name)(spark, base), duck(base), sql, keys)
     assert n > 0
+
+
+def test_filling_gaps_moves_readings_once(spark):
+    """The values that a bucket hands on are summed up from rows already brought together for the filling."""
+    rows = spark.range(400).selectExpr("id as seq", "id % 3 as site_id", "timestamp_ntz'2021-01-01' + make_dt_interval(0, 0, id) as recorded_at",
+                                       "if(id % 5 = 0, id, null) as value", "id % 7 > 0 as kept")
+    filled = series.series_pass(rows, ["value"], keep_col="kept")
+    got = {r.seq: (r.value, r.row_index) for r in filled.collect()}
+    for seq in range(400):
+        earlier = range(seq % 3, seq + 1, 3)
+        values = [i for i in earlier if i % 5 == 0] or [i for i in range(seq % 3, 400, 3) if i % 5 == 0][:1]
+        assert got[seq] == (values[-1], sum(i % 7 > 0 for i in earlier))
+    assert "ReusedExchange" in filled._jdf.queryExecution().executedPlan().toString()

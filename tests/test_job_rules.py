@@ -73,3 +73,12 @@ def test_recent_readings_reach_back_far_enough(spark):
     made = spark.createDataFrame(rows, "site_id long, seq long, recorded_at timestamp_ntz")
     kept = {(r.site_id, r.seq) for r in readings.recent_readings(made, 10).collect()}
     assert {(s, n) for s in (1, 2) for n in range(10)} <= kept and len(kept) < 60
+
+
+def test_latest_reading_moves_only_the_last_readings_of_a_busy_site(spark):
+    rows = [(1, n, NOON + dt.timedelta(minutes=n // 2), *[float(n * n)] * 4) for n in range(400)]
+    made = spark.createDataFrame([*rows, rows[-1]], "site_id long, seq long, recorded_at timestamp_ntz, inj_whp double, inj_flow double, prod_whp double, prod_flow double")
+    latest = readings.latest_reading(made)
+    assert [(r.seq, r.inj_whp, r.inj_whp_change) for r in latest.collect()] == [(399, 399.0 ** 2, 399.0 ** 2 - 398.0 ** 2)]
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "SortMergeJoin" not in plan

@@ -4,6 +4,7 @@ import datetime as dt
 
 from tremorwatch.operators import sampling
 from tremorwatch.session import shared_dir
+from tremorwatch.sources import versions
 from tremorwatch.sources.tables import SCHEMAS
 from tremorwatch.streaming import jobs as stream_jobs
 
@@ -33,3 +34,15 @@ def test_chronological_split_orders_ties_by_seq(spark):
     for fraction in (0.0, 0.1, 0.5, 0.8, 1.0):
         split = sampling.chronological_split(samples, fraction).collect()
         assert {r["seq"] for r in split if r["split"] == "train"} == set(order[: int(fraction * 23)])
+
+
+def test_latest_readings_keep_two_of_a_site_with_late_rows_and_copies(spark, tmp_path):
+    root = f"{shared_dir(spark)}/{tmp_path.name}"
+    at = [dt.datetime(2021, 3, 1, hour) for hour in range(10)]
+    for rows in ([(n, at[n]) for n in (1, 5, 5, 3)], [(4, at[4]), (5, at[5]), (2, at[2]), (9, None)]):  # the second file is late
+        _land(spark, f"{root}/landing", rows)
+        stream_jobs.latest_readings_stream(spark, f"{root}/landing", f"{root}/state", f"{root}/ck").awaitTermination()
+    assert sorted(r.seq for r in versions.read_latest(spark, f"{root}/state").collect()) == [4, 5]
+    assert [(r.seq, r.recorded_at, r.inj_whp_change) for r in stream_jobs.latest_from_state(spark, f"{root}/state").collect()] == [(5, at[5], 0.0)]
+    plan = stream_jobs._top_two(spark.read.parquet(f"{root}/landing").select(*stream_jobs.STATE_COLUMNS))._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Join" not in plan

@@ -4,7 +4,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tremorwatch.config import MEASUREMENTS
 from tremorwatch.operators import alerts, evaluation, labels, profiles, readings
 from tremorwatch.plans import jobs, models
 
@@ -82,3 +84,13 @@ def test_latest_reading_moves_only_the_last_readings_of_a_busy_site(spark):
     assert [(r.seq, r.inj_whp, r.inj_whp_change) for r in latest.collect()] == [(399, 399.0 ** 2, 399.0 ** 2 - 398.0 ** 2)]
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "SortMergeJoin" not in plan
+
+
+def test_empty_slots_are_made_after_the_last_shuffle(spark):
+    made = spark.createDataFrame([(1, n, NOON + dt.timedelta(minutes=m), v) for n, m, v in ((1, 0, None), (2, 16, 3.0), (3, 31, None))],
+                                 "site_id long, seq long, recorded_at timestamp_ntz, v double")
+    regular = readings.regular_readings(made.select("*", *[F.col("v").alias(c) for c in MEASUREMENTS]))
+    got = sorted((r.slot_start, r.n_readings, r.inj_whp, r.cum_volume) for r in regular.collect())
+    assert got == [(NOON + dt.timedelta(minutes=5 * k), int(k in (0, 3, 6)), 3.0, 3.0) for k in range(7)]
+    plan = regular._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("explode(sequence(") < plan.index("Exchange")
